@@ -98,19 +98,27 @@ def number_rows(
     )
 
 
-def with_halo(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, halo: int = DEFAULT_HALO) -> DataFrame:
+def with_halo(
+    df: DataFrame,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    halo: int = DEFAULT_HALO,
+    lookahead: int = 1,
+) -> DataFrame:
     """Assign rows to chunk partitions, copying each chunk's ``halo`` predecessors into it.
 
     Adds ``_chunk`` (the row's own chunk), ``_part`` (the partition it is
     processed in) and ``_core`` (``_part == _chunk``). A row is a halo copy
-    in every later partition whose first row is at most ``halo`` rows after it.
+    in every later partition whose first row is at most ``halo`` rows after
+    it, and a look-ahead copy in the partition before when it is among its
+    chunk's first ``lookahead`` rows (so ``lead`` works at chunk ends).
     """
     i = F.col(RN) - 1
     c = F.floor(i / F.lit(chunk_rows))
+    first = F.greatest(F.floor((i - F.lit(lookahead)) / F.lit(chunk_rows)), F.lit(0))
     last = F.floor((i + F.lit(halo)) / F.lit(chunk_rows))
     return (
         df.withColumn(CHUNK, c.cast("long"))
-        .withColumn(PART, F.explode(F.sequence(c.cast("long"), last.cast("long"))))
+        .withColumn(PART, F.explode(F.sequence(first.cast("long"), last.cast("long"))))
         .withColumn(CORE, F.col(PART) == F.col(CHUNK))
     )
 

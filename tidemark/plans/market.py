@@ -6,9 +6,10 @@ the landed Parquet tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
 from tidemark.operators import series as S
 from tidemark.operators.settle import settle_daily_bars, settle_ticks
@@ -130,3 +131,136 @@ def fibonacci_by_symbol(spark: SparkSession, base: str) -> DataFrame:
 def indicator_table(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """All per-symbol indicators for every settled tick."""
     return I.indicators_by_symbol(ticks(spark, base), chunk_rows)
+
+
+# --- filled features -------------------------------------------------------
+
+
+
+def _feature_report(spark, base, fn, cols, chunk_rows=S.DEFAULT_CHUNK_ROWS):
+    d = fn(_series(spark, base, chunk_rows))
+    return S.core_rows(d).select("symbol", "timestamp", *cols)
+
+
+def direction_labels(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """1 when the next close is strictly higher, else 0 (last row 0)."""
+    return _feature_report(spark, base, FT.add_direction_label, ["close", "target"], chunk_rows)
+
+
+def rolling_volatility(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Sample deviation of the last 14 simple returns per symbol."""
+    return _feature_report(spark, base, FT.add_rolling_volatility, ["volatility"], chunk_rows)
+
+
+def money_flow_volume(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Accumulation/distribution line and 20-row Chaikin money flow."""
+    return _feature_report(spark, base, FT.add_money_flow, ["volume_adi", "volume_cmf"], chunk_rows)
+
+
+def vwap(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """14-row volume-weighted typical price, filled."""
+    return _feature_report(spark, base, FT.add_vwap, ["volume_vwap"], chunk_rows)
+
+
+def williams_r(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """14-row Williams %R, filled."""
+    return _feature_report(spark, base, FT.add_williams_r, ["momentum_wr"], chunk_rows)
+
+
+def rate_of_change(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """12-row percentage rate of change of close, filled."""
+    return _feature_report(spark, base, FT.add_rate_of_change, ["momentum_roc"], chunk_rows)
+
+
+def daily_returns(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Simple, log and cumulative returns in percent, filled."""
+    return _feature_report(spark, base, FT.add_returns, ["others_dr", "others_dlr", "others_cr"], chunk_rows)
+
+
+def donchian_channel(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """20-row Donchian channel with width and position, filled."""
+    cols = ["volatility_dch", "volatility_dcl", "volatility_dcm", "volatility_dcw", "volatility_dcp"]
+    return _feature_report(spark, base, FT.add_donchian, cols, chunk_rows)
+
+
+def commodity_channel(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """20-row commodity channel index of typical price, filled."""
+    return _feature_report(spark, base, FT.add_cci, ["trend_cci"], chunk_rows)
+
+
+def stop_levels(spark: SparkSession, base: str, multiplier: float = 2.0, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Long-side stop: close minus ``multiplier`` times the 14-row ATR."""
+    d = I.add_recurrences(_series(spark, base, chunk_rows), ["atr"])
+    return d.select("symbol", "timestamp", "close", "atr", (F.col("close") - multiplier * F.col("atr")).alias("stop"))
+
+
+def gap_filled_quotes(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Bid and ask per settled tick: forward fill, then backward fill, then 0."""
+    s = settle_ticks(ticks(spark, base)).select(
+        "symbol",
+        "timestamp",
+        F.col("bid_price").cast("double").alias("bid_raw"),
+        F.col("ask_price").cast("double").alias("ask_raw"),
+    )
+    d = S.with_halo(S.number_rows(s), chunk_rows, halo=0, lookahead=0)
+    d = S.fill_forward(d, "bid_raw", "bid_price", "symbol", backward=True, default=F.lit(0.0))
+    d = S.fill_forward(d, "ask_raw", "ask_price", "symbol", backward=True, default=F.lit(0.0))
+    return S.core_rows(d).select("symbol", "timestamp", "bid_price", "ask_price")
+
+
+# --- checks and counts ------------------------------------------------------
+
+REQUIRED_PRICE_COLUMNS = ("symbol", "timestamp", "price", "open_price", "high", "low", "volume")
+
+
+def ohlcv_report(df: DataFrame, required=REQUIRED_PRICE_COLUMNS, min_rows: int = 100) -> DataFrame:
+    """One-row input check: missing columns, row and symbol counts, NULL prices."""
+    missing = [c for c in required if c not in df.columns]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs.append(F.countDistinct("symbol").alias("symbols") if "symbol" in df.columns else F.lit(0).cast("long").alias("symbols"))
+    aggs.append(F.count_if(F.col("price").isNull()).alias("null_prices") if "price" in df.columns else F.lit(0).cast("long").alias("null_prices"))
+    r = df.agg(*aggs)
+    miss = F.array(*[F.lit(m) for m in missing]) if missing else F.array().cast("array<string>")
+    return r.select(
+        miss.alias("missing_columns"),
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") == 0).alias("empty"),
+        F.col("symbols").cast("long").alias("symbols"),
+        F.col("null_prices").cast("long").alias("null_prices"),
+        (F.col("rows") < min_rows).alias("few_rows"),
+        (F.lit(len(missing) == 0) & (F.col("rows") > 0)).alias("ok"),
+    )
+
+
+class InvalidInput(ValueError):
+    """Raised when an input check fails; the job must not run on the input."""
+
+
+def require_valid(report: DataFrame) -> None:
+    """Stop the calling job when the one-row check says the input is unusable."""
+    row = report.first()
+    if row is None or not row["ok"]:
+        raise InvalidInput(f"input check failed: {row.asDict() if row else 'no report'}")
+
+
+def validate_ticks(spark: SparkSession, base: str) -> DataFrame:
+    return ohlcv_report(ticks(spark, base))
+
+
+def trading_hours(
+    spark: SparkSession,
+    base: str,
+    zone: str = "America/New_York",
+    start: str = "15:30:00",
+    end: str = "22:00:00",
+) -> DataFrame:
+    """Flag landings whose local time of day lies in [start, end], both included."""
+    t = ticks(spark, base).select("seq", "symbol", "timestamp")
+    t = t.groupBy("seq").agg(F.first("symbol").alias("symbol"), F.first("timestamp").alias("timestamp"))
+    return t.select("seq", "symbol", "timestamp", in_hours(F.col("timestamp"), zone, start, end).alias("in_hours"))
+
+
+def in_hours(ts: Column, zone: str, start: str, end: str) -> Column:
+    tod = F.date_format(F.from_utc_timestamp(ts, zone), "HH:mm:ss.SSSSSS")
+    return tod.between(F.lit(start + ".000000"), F.lit(end + ".000000"))
+
