@@ -14,17 +14,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.session import checkpoint_dir
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a stored table exists at ``path`` (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
 
 
 def staging_path(spark: SparkSession, label: str) -> str:
@@ -87,29 +86,54 @@ def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
-def tick_store_merge(existing: DataFrame | None, landings: DataFrame) -> DataFrame:
-    """Merge tick landings (with ``seq``) into stored ticks (with first/last seq)."""
-    cols_first = ["venue", "open_price", "high", "low", "bid_price", "ask_price"]
-    cols_last = ["price", "volume"]
-    new = landings.select(
-        "symbol",
-        "timestamp",
-        *cols_first,
-        *cols_last,
-        F.col("seq").alias("first_seq"),
-        F.col("seq").alias("last_seq"),
-    )
-    rows = new if existing is None else new.unionByName(existing.drop("day"))
-    out = rows.groupBy("symbol", "timestamp").agg(
-        *[F.min_by(c, "first_seq").alias(c) for c in cols_first],
-        *[F.max_by(c, "last_seq").alias(c) for c in cols_last],
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-    )
-    return out.withColumn("day", F.to_date("timestamp"))
+def keyed_merge(key: Sequence[str], first: Sequence[str], last: Sequence[str]):
+    """Merge function for :func:`upsert_partitions` over rows carrying order keys.
+
+    Stored rows keep ``_first_order`` (the write that created the key) and
+    ``_last_order`` (the latest write); a new write has both equal to its own
+    order. Re-applying the same writes leaves the table unchanged.
+    """
+
+    def merge(existing: DataFrame | None, writes: DataFrame) -> DataFrame:
+        rows = writes if existing is None else writes.unionByName(existing.select(*writes.columns))
+        return rows.groupBy(*key).agg(
+            *[F.min_by(c, "_first_order").alias(c) for c in first],
+            *[F.max_by(c, "_last_order").alias(c) for c in last],
+            F.min("_first_order").alias("_first_order"),
+            F.max("_last_order").alias("_last_order"),
+            *[F.first(c).alias(c) for c in writes.columns if c not in (*key, *first, *last, "_first_order", "_last_order")],
+        )
+
+    return merge
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    writes: DataFrame,
+    path: str,
+    key: Sequence[str],
+    first: Sequence[str],
+    last: Sequence[str],
+    order: Sequence[str],
+    partition_col: str,
+) -> DataFrame:
+    """Upsert ``writes`` on ``key``: the first write sets ``first`` columns, the latest ``last``.
+
+    ``partition_col`` must be a function of the key (for ticks, the UTC day).
+    """
+    o = F.struct(*order)
+    w = writes.select(*key, *first, *last, partition_col, o.alias("_first_order"), o.alias("_last_order"))
+    return upsert_partitions(spark, keyed_merge(key, first, last), w, path, partition_col)
+
+
+TICK_FIRST = ["venue", "open_price", "high", "low", "bid_price", "ask_price"]
+TICK_LAST = ["price", "volume"]
 
 
 def upsert_tick_table(spark: SparkSession, landings: DataFrame, path: str) -> DataFrame:
-    """Upsert tick landings into the tick table partitioned by UTC day."""
-    new = landings.withColumn("day", F.to_date("timestamp"))
-    return upsert_partitions(spark, tick_store_merge, new, path, "day")
+    """Upsert tick landings (with ``seq``) into the tick table partitioned by UTC day."""
+    w = landings
+    if "venue" not in w.columns:
+        w = w.withColumn("venue", F.lit(None).cast("string"))
+    w = w.withColumn("day", F.to_date("timestamp"))
+    return upsert_keyed(spark, w, path, ["symbol", "timestamp"], TICK_FIRST, TICK_LAST, ["seq"], "day")
