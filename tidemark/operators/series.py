@@ -69,7 +69,7 @@ def ohlcv_series(ticks: DataFrame) -> DataFrame:
 def number_rows(
     df: DataFrame,
     key: str | Sequence[str] = "symbol",
-    order: str = "timestamp",
+    order: str | Sequence[str] = "timestamp",
     bucket: str = "hour",
 ) -> DataFrame:
     """Add ``rn`` (1-based position by ``order`` within ``key``) and ``n_rows``.
@@ -79,8 +79,9 @@ def number_rows(
     table plus a row number inside the bucket give ``rn``.
     """
     keys = _keys(key)
+    orders = _keys(order)
     b = "_bucket"
-    d = df.withColumn(b, F.date_trunc(bucket, F.col(order)))
+    d = df.withColumn(b, F.date_trunc(bucket, F.col(orders[0])))
     counts = d.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_cnt"))
     wk = Window.partitionBy(*keys).orderBy(b)
     counts = counts.select(
@@ -92,7 +93,7 @@ def number_rows(
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias(N),
     )
     d = d.join(counts, [*keys, b])
-    wb = Window.partitionBy(*keys, b).orderBy(order)
+    wb = Window.partitionBy(*keys, b).orderBy(*orders)
     return d.withColumn(RN, (F.col("_offset") + F.row_number().over(wb)).cast("long")).drop(
         b, "_offset"
     )
@@ -143,36 +144,49 @@ def core_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(CORE)).drop(PART, CHUNK, CORE)
 
 
-def running_sum(df: DataFrame, value: str, out: str, key: str | Sequence[str] = "symbol") -> DataFrame:
-    """``out`` = sum of ``value`` from the key's first row to the current row.
+_RUNNING = {
+    "sum": (F.sum, 0.0, lambda a, b: a + b),
+    "product": (F.product, 1.0, lambda a, b: a * b),
+    "max": (F.max, None, lambda a, b: F.greatest(a, b)),
+}
+
 
-    Each chunk sums its own core rows; the totals of earlier chunks are added
-    from a per-chunk table, so the result is exact for any chunk size.
+def running_agg(
+    df: DataFrame, value: str, out: str, key: str | Sequence[str] = "symbol", kind: str = "sum"
+) -> DataFrame:
+    """``out`` = sum, product or max of ``value`` from the key's first row to the current row.
+
+    Each chunk aggregates its own core rows; the aggregate of all earlier
+    chunks comes from a per-chunk table, so the result is exact for any
+    chunk size.
     """
+    agg, unit, combine = _RUNNING[kind]
     keys = _keys(key)
-    local = F.sum(F.when(F.col(CORE), F.col(value)).otherwise(F.lit(0.0))).over(
-        part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    v = F.when(F.col(CORE), F.col(value))
+    if unit is not None:
+        v = v.otherwise(F.lit(unit))
+    local = agg(v).over(part_window(keys).rowsBetween(Window.unboundedPreceding, 0))
     d = df.withColumn("_local", local)
     totals = (
         df.where(F.col(CORE))
         .groupBy(*keys, CHUNK)
-        .agg(F.sum(value).alias("_tot"))
+        .agg(agg(value).alias("_tot"))
         .select(
             *keys,
             F.col(CHUNK).alias(PART),
-            F.coalesce(
-                F.sum("_tot").over(
-                    Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0.0),
-            ).alias("_carry"),
+            agg("_tot")
+            .over(Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_carry"),
         )
     )
     d = d.join(totals, [*keys, PART], "left")
-    return d.withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0.0))).drop(
-        "_local", "_carry"
-    )
+    res = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(combine(F.col("_local"), F.col("_carry")))
+    return d.withColumn(out, res).drop("_local", "_carry")
+
+
+def running_sum(df: DataFrame, value: str, out: str, key: str | Sequence[str] = "symbol") -> DataFrame:
+    """``out`` = sum of ``value`` from the key's first row to the current row."""
+    return running_agg(df, value, out, key, "sum")
 
 
 def fill_forward(
