@@ -237,3 +237,52 @@ def fill_forward(
         parts.append(default)
     drop = ["_ff", "_prev"] + (["_bf", "_next"] if backward else [])
     return d.withColumn(out, F.coalesce(*parts)).drop(*drop)
+
+
+def fill_forward_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol") -> DataFrame:
+    """Forward fill several columns in one pass: ``specs`` maps out -> (raw column, default).
+
+    One window expression per column and a single per-chunk carry table
+    joined once, so the plan stays small however many columns are filled.
+    """
+    keys = _keys(key)
+    pw = part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
+    d = df
+    for out, (raw, _) in specs.items():
+        d = d.withColumn("_ff_" + out, F.last(F.when(F.col(CORE), F.col(raw)), ignorenulls=True).over(pw))
+    aggs = []
+    for out, (raw, _) in specs.items():
+        nn = F.col(raw).isNotNull()
+        aggs.append(
+            F.max(F.when(nn, F.struct(F.col(RN).alias("r"), F.col(raw).alias("v")))).getField("v").alias("_l_" + out)
+        )
+    summ = df.where(F.col(CORE)).groupBy(*keys, CHUNK).agg(*aggs)
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summ.select(
+        *keys,
+        F.col(CHUNK).alias(PART),
+        *[F.last("_l_" + out, ignorenulls=True).over(wc).alias("_p_" + out) for out in specs],
+    )
+    d = d.join(carry, [*keys, PART], "left")
+    for out, (raw, default) in specs.items():
+        d = d.withColumn(out, F.coalesce(F.col("_ff_" + out), F.col("_p_" + out), F.lit(float(default))))
+    drop = [p + out for out in specs for p in ("_ff_", "_p_")] + [raw for raw, _ in specs.values()]
+    return d.drop(*drop)
+
+
+def running_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol", kind: str = "sum") -> DataFrame:
+    """Running sums (or products) of several columns with one carry join: out -> value column."""
+    agg, unit, combine = _RUNNING[kind]
+    keys = _keys(key)
+    pw = part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
+    d = df
+    for out, val in specs.items():
+        d = d.withColumn("_loc_" + out, agg(F.when(F.col(CORE), F.col(val)).otherwise(F.lit(unit))).over(pw))
+    summ = df.where(F.col(CORE)).groupBy(*keys, CHUNK).agg(*[agg(val).alias("_t_" + out) for out, val in specs.items()])
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summ.select(*keys, F.col(CHUNK).alias(PART), *[agg("_t_" + out).over(wc).alias("_c_" + out) for out in specs])
+    d = d.join(carry, [*keys, PART], "left")
+    for out in specs:
+        loc, car = F.col("_loc_" + out), F.col("_c_" + out)
+        d = d.withColumn(out, F.when(car.isNull(), loc).otherwise(combine(loc, car)))
+    return d.drop(*[p + out for out in specs for p in ("_loc_", "_c_")])

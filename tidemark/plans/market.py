@@ -264,3 +264,14 @@ def in_hours(ts: Column, zone: str, start: str, end: str) -> Column:
     tod = F.date_format(F.from_utc_timestamp(ts, zone), "HH:mm:ss.SSSSSS")
     return tod.between(F.lit(start + ".000000"), F.lit(end + ".000000"))
 
+
+
+def feature_bundle(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The wide, filled technical feature bundle per symbol and row."""
+    from tidemark.operators.bundle import BUNDLE_COLUMNS, add_bundle
+
+    d = I.prepared_series(ticks(spark, base), chunk_rows, S.BUNDLE_HALO)
+    d = add_bundle(d)
+    d = d.where(F.col(S.CHUNK) == F.col(S.PART))
+    cols = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in BUNDLE_COLUMNS]
+    return d.select("symbol", "timestamp", "open", "high", "low", "close", "volume", *cols)
