@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import news as N
+from tidemark.operators import sentiment as SN
+from tidemark.operators import textdedup as TD
 from tidemark.operators.ranking import global_rank
 from tidemark.sources import feeds as FD
 from tidemark.sources.tables import read_table
@@ -152,3 +154,86 @@ def latest_news(spark: SparkSession, base: str) -> DataFrame:
     a = new_articles(spark, base)
     r = global_rank(a, [F.desc("published"), "guid"])
     return r.select("guid", "symbol", "source", "title", "published", "rank")
+
+
+def _dedup_docs(spark, base):
+    e = N.exact_dedup(N.first_ten(_entries(spark, base)))
+    return e.select(
+        "cycle",
+        F.concat_ws(":", F.col("fetch_seq").cast("string"), F.col("position").cast("string")).alias("doc"),
+        F.struct("attempted_at", "fetch_seq", "position").alias("arrival"),
+        "fetch_seq",
+        "position",
+        "feed_url",
+        "raw_text",
+    )
+
+
+def semantic_dedup(spark: SparkSession, base: str, threshold: float = TD.THRESHOLD) -> DataFrame:
+    """Per cycle, in arrival order, drop an entry whose TF-IDF cosine with an earlier kept entry exceeds the threshold."""
+    docs = _dedup_docs(spark, base)
+    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"])
+    vec = vec.join(docs.select("doc", "arrival"), "doc")
+    edges = TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold)
+    kept = TD.greedy_keep(docs, edges, "doc")
+    return kept.select("fetch_seq", "position", "cycle", "feed_url", "raw_text", "kept")
+
+
+def approx_semantic_dedup(spark: SparkSession, base: str, threshold: float = TD.THRESHOLD) -> DataFrame:
+    """As :func:`semantic_dedup` with candidate pairs from random-projection hashing."""
+    docs = _dedup_docs(spark, base)
+    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
+    edges = TD.lsh_edges(vec, "doc", "arrival", ["cycle"], threshold)
+    kept = TD.greedy_keep(docs, edges, "doc")
+    return kept.select("fetch_seq", "position", "cycle", "feed_url", "raw_text", "kept")
+
+
+def approx_dedup_miss_rate(spark: SparkSession, base: str, threshold: float = TD.THRESHOLD) -> DataFrame:
+    """Edges the hashed search missed and entries whose keep/drop differs from the exact result."""
+    docs = _dedup_docs(spark, base)
+    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
+    ex = TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold).select("a", "b")
+    ap = TD.lsh_edges(vec, "doc", "arrival", ["cycle"], threshold).select("a", "b")
+    missed = ex.join(ap, ["a", "b"], "left_anti").count()
+    total = ex.count()
+    a = approx_semantic_dedup(spark, base, threshold).select("fetch_seq", "position", F.col("kept").alias("ak"))
+    e = semantic_dedup(spark, base, threshold).select("fetch_seq", "position", "kept")
+    diff = e.join(a, ["fetch_seq", "position"]).where(F.col("kept") != F.col("ak")).count()
+    return spark.createDataFrame(
+        [(total, missed, (missed / total) if total else 0.0, diff)], "exact_edges long, missed_edges long, edge_miss_rate double, differing_entries long"
+    )
+
+
+def news_cycle(spark: SparkSession, base: str, cycle: int | None = None) -> DataFrame:
+    """One poll cycle end to end: active feeds, entries, dedup, language, relevance,
+    reputation and tags; returns the cycle's kept entries with their outcome.
+
+    Entries of banned feeds are skipped; exact copies and near copies are
+    dropped; ``stored`` marks the entries that become articles (relevant,
+    tagged, first arrival of their guid).
+    """
+    f = read_table(spark, base, "feed_fetches")
+    if cycle is None:
+        cycle = _scalar(f.agg(F.max("cycle")))
+    cf = f.where(F.col("cycle") == F.lit(cycle))
+    as_of = _scalar(cf.agg(F.max("attempted_at")))
+    bans = read_table(spark, base, "feed_bans")
+    live = N.live_bans(bans, F.lit(as_of).cast("timestamp")).select(F.col("url").alias("feed_url")).distinct()
+    active = FD.feed_catalog(read_table(spark, base, "feed_lists")).select(F.col("url").alias("feed_url")).distinct()
+    cf = cf.join(active, "feed_url", "left_semi").join(live, "feed_url", "left_anti")
+    e = N.exact_dedup(N.first_ten(FD.feed_entries(cf)))
+    e = N.score_entries(e, _watchlist(spark, base)).withColumn("guid", N.guid())
+    rep = N.source_reputation(e).select("feed_url", "reputation")
+    toks = SN.tokens(e.select("guid", "raw_text"), F.col("raw_text"))
+    lang = SN.language_scores(toks)
+    out = e.join(rep, "feed_url", "left").join(lang, "guid", "left").withColumn("lang", F.coalesce("lang", F.lit("en")))
+    first = out.where(F.col("relevant") & (F.size("tags") > 0)).groupBy("guid").agg(
+        F.min(F.struct(*[F.col(x) for x in N.ARRIVAL])).alias("_f")
+    ).select("guid", F.col("_f.fetch_seq").alias("_fs"), F.col("_f.position").alias("_fp"))
+    out = out.join(first, "guid", "left").withColumn(
+        "stored", F.coalesce((F.col("_fs") == F.col("fetch_seq")) & (F.col("_fp") == F.col("position")), F.lit(False))
+    )
+    return out.select(
+        "cycle", "fetch_seq", "position", "feed_url", "guid", "lang", "relevance", "relevant", "reputation",
+        F.transform("tags", lambda t: t["symbol"]).alias("symbols"), "stored",
+    )
