@@ -1,9 +1,14 @@
 import os
+import time
 
 import pytest
 
 from tidemark.session import local_session
 
+# collected timestamps come back as naive local times; make local time UTC
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -81,7 +81,8 @@ def trading_kpis(spark: SparkSession, base: str, capital: float = D.CAPITAL) ->
     """Orders, profit and loss and maximum drawdown per model version."""
     s = _signals(spark, base)
     orders = D.confident(s).groupBy("model_version").agg(F.count(F.lit(1)).alias("orders"))
-    curve = D.equity_curve(_evaluated(spark, base, False))
+    # the curve feeds three aggregates; keep it rather than recompute the as-of lookups
+    curve = D.equity_curve(_evaluated(spark, base, False)).persist()
     final = curve.groupBy("model_version", "symbol").agg(F.max_by("equity", "timestamp").alias("_fe"))
     pnl = final.groupBy("model_version").agg((F.lit(capital) * F.sum(F.col("_fe") - 1)).alias("pnl"))
     dd = curve.groupBy("model_version").agg(F.max(1 - F.col("equity") / F.col("peak")).alias("max_drawdown"))
