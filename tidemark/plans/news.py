@@ -237,3 +237,29 @@ def news_cycle(spark: SparkSession, base: str, cycle: int | None = None) -> Data
         "cycle", "fetch_seq", "position", "feed_url", "guid", "lang", "relevance", "relevant", "reputation",
         F.transform("tags", lambda t: t["symbol"]).alias("symbols"), "stored",
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+FEED_HEALTH_SQL = """
+WITH last_http AS (
+  SELECT feed_url, outcome,
+         row_number() OVER (PARTITION BY feed_url ORDER BY attempted_at DESC, seq DESC) AS r
+  FROM feed_fetches WHERE outcome IN ('ok', 'http_error')
+)
+SELECT f.feed_url,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE outcome IN ('dns_error', 'http_error')) AS failures,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+       (SELECT CASE WHEN l.outcome = 'ok' THEN 1 ELSE 0 END FROM last_http l WHERE l.feed_url = f.feed_url AND l.r = 1) AS health
+FROM feed_fetches f
+GROUP BY f.feed_url
+"""
+
+FEED_CATALOG_SQL = """
+WITH items AS (
+  SELECT list_id, asset_class, trim(u, ' \t\n\r') AS url, i
+  FROM feed_lists, unnest(string_split(urls, ',')) WITH ORDINALITY AS t(u, i)
+)
+SELECT list_id, CAST(row_number() OVER (PARTITION BY list_id ORDER BY i) AS INTEGER) AS position, asset_class, url
+FROM items WHERE url <> ''
+"""

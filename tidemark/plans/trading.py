@@ -116,3 +116,22 @@ def run_trade_log(spark: SparkSession, base: str, store: str) -> DataFrame:
     path = os.path.join(store, "trade_logs")
     append_trade_log(spark, trade_log(spark, base), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+ORDER_INTENTS_SQL = """
+SELECT seq, symbol, "timestamp",
+       CASE WHEN prediction = 1 THEN 'buy' ELSE 'sell' END AS side,
+       100 AS qty, 'market' AS order_type, 'gtc' AS time_in_force, confidence
+FROM prediction_signals
+WHERE confidence IS NOT NULL AND NOT isnan(confidence) AND confidence > 0.75 AND prediction IN (0, 1)
+"""
+
+POSITION_SIZE_SQL = """
+SELECT seq, probability,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL
+            WHEN probability < 0.6 THEN 100000 * 0.02 * 0.5
+            WHEN probability < 0.8 THEN 100000 * 0.02 * 1.0
+            ELSE 100000 * 0.02 * 1.5 END AS size
+FROM prediction_signals
+"""
