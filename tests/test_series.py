@@ -76,3 +76,13 @@ def test_greedy_keeps_both_ends_of_a_chain(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")
     kept = {r.doc: r.kept for r in TD.greedy_keep(nodes, edges, "doc").collect()}
     assert kept == {"a": True, "b": False, "c": True}
+
+
+@pytest.mark.parametrize("chunk", [1000, 2])
+def test_batched_fill_matches_single(spark, frame, chunk):
+    d = S.with_halo(S.number_rows(frame), chunk, halo=0, lookahead=0)
+    one = S.fill_forward(d, "v", "f", backward=True, default=F.lit(0.0))
+    many = S.fill_forward_many(d.withColumn("v2", F.col("v")), {"f": ("v", 0.0), "g": ("v2", 0.0)}, backward=True)
+    a = {(r.symbol, r.rn): r.f for r in S.core_rows(one).collect()}
+    b = {(r.symbol, r.rn): (r.f, r.g) for r in S.core_rows(many).collect()}
+    assert all(b[k] == (v, v) for k, v in a.items()) and len(a) == len(b)

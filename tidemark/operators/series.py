@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.settle import settle_ticks
+from tidemark.operators.settle import TICK_FIRST, TICK_LAST, merge_first_last
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_HALO = 2048
@@ -41,13 +41,28 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def ohlcv_series(ticks: DataFrame) -> DataFrame:
+BUCKET = "_bucket"
+
+
+def settled_bucketed(ticks: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Settled ticks, hash-partitioned by (symbol, time bucket), with the bucket column.
+
+    Landings are shuffled once by (symbol, bucket); the merge on
+    (symbol, timestamp) and the later row numbering both run inside that
+    partitioning, so neither needs another exchange.
+    """
+    t = ticks.withColumn(BUCKET, F.date_trunc(bucket, F.col("timestamp"))).repartition("symbol", BUCKET)
+    first = [c for c in TICK_FIRST if c in t.columns]
+    return merge_first_last(t, ("symbol", BUCKET, "timestamp"), first, TICK_LAST, "seq")
+
+
+def ohlcv_series(ticks: DataFrame, bucket: str = "hour") -> DataFrame:
     """Settled ticks with a complete bar: the series every indicator reads.
 
     Keys whose price, open_price, high, low or volume is NULL are dropped;
     values become doubles and ``price`` is renamed ``close``.
     """
-    s = settle_ticks(ticks)
+    s = settled_bucketed(ticks, bucket)
     s = s.where(
         F.col("price").isNotNull()
         & F.col("open_price").isNotNull()
@@ -57,6 +72,7 @@ def ohlcv_series(ticks: DataFrame) -> DataFrame:
     )
     return s.select(
         "symbol",
+        BUCKET,
         "timestamp",
         F.col("price").cast("double").alias("close"),
         F.col("open_price").cast("double").alias("open"),
@@ -74,29 +90,30 @@ def number_rows(
 ) -> DataFrame:
     """Add ``rn`` (1-based position by ``order`` within ``key``) and ``n_rows``.
 
-    ``order`` must be unique within a key. Rows are counted per
-    (key, ``date_trunc(bucket, order)``); the running offsets of that small
-    table plus a row number inside the bucket give ``rn``.
+    ``order`` must be unique within a key. Rows are first numbered inside
+    each (key, ``date_trunc(bucket, order)``) group, the groups' sizes form a
+    small table whose running offsets are joined back, and ``rn`` is offset
+    plus local number. A frame that already carries ``_bucket`` is taken as
+    hash-partitioned by (key, bucket), which every step here reuses; the two
+    branches read one shared shuffle.
     """
     keys = _keys(key)
     orders = _keys(order)
-    b = "_bucket"
-    d = df.withColumn(b, F.date_trunc(bucket, F.col(orders[0])))
-    counts = d.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_cnt"))
+    b = BUCKET
+    d = df
+    if b not in d.columns:
+        d = d.withColumn(b, F.date_trunc(bucket, F.col(orders[0]))).repartition(*keys, b)
+    d = d.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*orders)))
+    counts = d.groupBy(*keys, b).agg(F.max("_local").alias("_cnt"))
     wk = Window.partitionBy(*keys).orderBy(b)
     counts = counts.select(
         *keys,
         b,
-        F.coalesce(
-            F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias(N),
     )
     d = d.join(counts, [*keys, b])
-    wb = Window.partitionBy(*keys, b).orderBy(*orders)
-    return d.withColumn(RN, (F.col("_offset") + F.row_number().over(wb)).cast("long")).drop(
-        b, "_offset"
-    )
+    return d.withColumn(RN, (F.col("_offset") + F.col("_local")).cast("long")).drop(b, "_offset", "_local")
 
 
 def with_halo(
@@ -129,6 +146,11 @@ def part_window(key: str | Sequence[str] = "symbol") -> Window:
     return Window.partitionBy(*_keys(key), PART).orderBy(RN)
 
 
+def reversed_part_window(key: str | Sequence[str] = "symbol") -> Window:
+    """From the partition's last row back to the current one (a growing frame in reverse order)."""
+    return Window.partitionBy(*_keys(key), PART).orderBy(F.desc(RN)).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def frame(key: str | Sequence[str], n: int) -> Window:
     """The last ``n`` rows, current included, within a chunk partition."""
     return part_window(key).rowsBetween(1 - n, 0)
@@ -208,7 +230,7 @@ def fill_forward(
     v = F.when(F.col(CORE), F.col(value))
     d = df.withColumn("_ff", F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0)))
     if backward:
-        d = d.withColumn("_bf", F.first(v, ignorenulls=True).over(pw.rowsBetween(0, Window.unboundedFollowing)))
+        d = d.withColumn("_bf", F.last(v, ignorenulls=True).over(reversed_part_window(keys)))
     nn = F.col(value).isNotNull()
     summ = (
         df.where(F.col(CORE))
@@ -225,7 +247,9 @@ def fill_forward(
         *keys,
         F.col(CHUNK).alias(PART),
         F.last("_lastv", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
-        F.first("_firstv", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+        F.last("_firstv", ignorenulls=True)
+        .over(Window.partitionBy(*keys).orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_next"),
     )
     if not backward:
         carry = carry.drop("_next")
@@ -239,34 +263,49 @@ def fill_forward(
     return d.withColumn(out, F.coalesce(*parts)).drop(*drop)
 
 
-def fill_forward_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol") -> DataFrame:
+def fill_forward_many(
+    df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol", backward: bool = False
+) -> DataFrame:
     """Forward fill several columns in one pass: ``specs`` maps out -> (raw column, default).
 
-    One window expression per column and a single per-chunk carry table
-    joined once, so the plan stays small however many columns are filled.
+    With ``backward`` a value still missing takes the earliest later non-null
+    value. One window expression per column and direction, and a single
+    per-chunk carry table joined once, so the plan stays small however many
+    columns are filled.
     """
     keys = _keys(key)
-    pw = part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
+    pw = part_window(keys)
     d = df
     for out, (raw, _) in specs.items():
-        d = d.withColumn("_ff_" + out, F.last(F.when(F.col(CORE), F.col(raw)), ignorenulls=True).over(pw))
+        v = F.when(F.col(CORE), F.col(raw))
+        d = d.withColumn("_ff_" + out, F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0)))
+        if backward:
+            d = d.withColumn("_bf_" + out, F.last(v, ignorenulls=True).over(reversed_part_window(keys)))
     aggs = []
     for out, (raw, _) in specs.items():
-        nn = F.col(raw).isNotNull()
-        aggs.append(
-            F.max(F.when(nn, F.struct(F.col(RN).alias("r"), F.col(raw).alias("v")))).getField("v").alias("_l_" + out)
-        )
+        tagged = F.when(F.col(raw).isNotNull(), F.struct(F.col(RN).alias("r"), F.col(raw).alias("v")))
+        aggs.append(F.max(tagged).getField("v").alias("_l_" + out))
+        if backward:
+            aggs.append(F.min(tagged).getField("v").alias("_f_" + out))
     summ = df.where(F.col(CORE)).groupBy(*keys, CHUNK).agg(*aggs)
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.select(
-        *keys,
-        F.col(CHUNK).alias(PART),
-        *[F.last("_l_" + out, ignorenulls=True).over(wc).alias("_p_" + out) for out in specs],
-    )
+    wc = Window.partitionBy(*keys).orderBy(CHUNK)
+    # later chunks, nearest first: a growing frame in reverse order (a shrinking
+    # "current to unbounded following" frame would be quadratic)
+    wc_rev = Window.partitionBy(*keys).orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+    carries = []
+    for out in specs:
+        carries.append(F.last("_l_" + out, ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_p_" + out))
+        if backward:
+            carries.append(F.last("_f_" + out, ignorenulls=True).over(wc_rev).alias("_n_" + out))
+    carry = summ.select(*keys, F.col(CHUNK).alias(PART), *carries)
     d = d.join(carry, [*keys, PART], "left")
     for out, (raw, default) in specs.items():
-        d = d.withColumn(out, F.coalesce(F.col("_ff_" + out), F.col("_p_" + out), F.lit(float(default))))
-    drop = [p + out for out in specs for p in ("_ff_", "_p_")] + [raw for raw, _ in specs.values()]
+        parts = [F.col("_ff_" + out), F.col("_p_" + out)]
+        if backward:
+            parts += [F.col("_bf_" + out), F.col("_n_" + out)]
+        d = d.withColumn(out, F.coalesce(*parts, F.lit(float(default))))
+    prefixes = ("_ff_", "_p_", "_bf_", "_n_") if backward else ("_ff_", "_p_")
+    drop = [p + out for out in specs for p in prefixes] + [raw for raw, _ in specs.values()]
     return d.drop(*drop)
 
 

@@ -59,18 +59,6 @@ def settle_ticks(ticks: DataFrame) -> DataFrame:
     return out.select(*TICK_KEY, *[c for c in TICK_FIRST + TICK_LAST if c in t.columns])
 
 
-def settle_ticks_with_seq(ticks: DataFrame) -> DataFrame:
-    """As :func:`settle_ticks`, keeping the first and last seq so later landings can merge."""
-    return merge_first_last(
-        ticks,
-        TICK_KEY,
-        TICK_FIRST,
-        TICK_LAST,
-        "seq",
-        extra=[F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")],
-    )
-
-
 def settle_daily_bars(bars: DataFrame) -> DataFrame:
     """Merge daily bar polls on (symbol, date) in (fetched_at, seq) order."""
     order = F.struct("fetched_at", "seq")

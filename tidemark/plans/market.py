@@ -196,15 +196,15 @@ def stop_levels(spark: SparkSession, base: str, multiplier: float = 2.0, chunk_r
 
 def gap_filled_quotes(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Bid and ask per settled tick: forward fill, then backward fill, then 0."""
-    s = settle_ticks(ticks(spark, base)).select(
+    s = S.settled_bucketed(ticks(spark, base)).select(
         "symbol",
+        S.BUCKET,
         "timestamp",
         F.col("bid_price").cast("double").alias("bid_raw"),
         F.col("ask_price").cast("double").alias("ask_raw"),
     )
     d = S.with_halo(S.number_rows(s), chunk_rows, halo=0, lookahead=0)
-    d = S.fill_forward(d, "bid_raw", "bid_price", "symbol", backward=True, default=F.lit(0.0))
-    d = S.fill_forward(d, "ask_raw", "ask_price", "symbol", backward=True, default=F.lit(0.0))
+    d = S.fill_forward_many(d, {"bid_price": ("bid_raw", 0.0), "ask_price": ("ask_raw", 0.0)}, "symbol", backward=True)
     return S.core_rows(d).select("symbol", "timestamp", "bid_price", "ask_price")
 
 
