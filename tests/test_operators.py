@@ -146,3 +146,25 @@ def test_softmax_top_first_max_and_invalid(spark):
     got = [r.v for r in df.select(SN.softmax_top(F.col("logits")).alias("v")).collect()]
     assert got[0]["label"] == "positive" and math.isclose(got[0]["probability"], math.e / (2 * math.e + 1))
     assert got[1:] == [None, None, None]
+
+
+def test_realized_prices_at_and_after_horizon(spark):
+    prices = spark.createDataFrame(
+        [("S", naive(2025, 1, 1, 10, 0), 10.0), ("S", naive(2025, 1, 1, 10, 4), 11.0), ("S", naive(2025, 1, 1, 10, 5), 12.0), ("T", naive(2025, 1, 1, 9, 0), 5.0)],
+        "symbol string, timestamp timestamp, price double",
+    )
+    sig = spark.createDataFrame(
+        [(1, "S", naive(2025, 1, 1, 10, 0)), (2, "S", naive(2025, 1, 1, 9, 59)), (3, "S", naive(2025, 1, 1, 10, 1)), (4, "U", naive(2025, 1, 1, 10, 0))],
+        "seq long, symbol string, timestamp timestamp",
+    )
+    got = {r.seq: (r.c0, r.c1) for r in D.realized(sig, prices).collect()}
+    assert got == {1: (10.0, 12.0), 2: (None, 11.0), 3: (10.0, 12.0), 4: (None, None)}
+
+
+def test_exact_auc_with_ties(spark):
+    e = spark.createDataFrame(
+        [("m", 0.9, 1), ("m", 0.5, 1), ("m", 0.5, 0), ("m", 0.1, 0), ("n", 0.3, 1)],
+        "model_version string, probability double, actual int",
+    )
+    got = {r.model_version: (r.auc, r.positives, r.negatives) for r in D.exact_auc(e).collect()}
+    assert got["m"] == (0.875, 2, 2) and got["n"] == (None, 1, 0)
