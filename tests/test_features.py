@@ -93,3 +93,27 @@ def test_filled_feature(spark, sf001, series, job, cols):
             row = got[(sym, pd.Timestamp(ts))]
             for col in cols:
                 assert brute.close_enough(float(e[col][i]), float(getattr(row, col)), 1e-6), (sym, i, col, e[col][i], getattr(row, col))
+
+
+def test_bundle_is_complete_and_causal(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.bundle import BUNDLE_COLUMNS
+
+    full = market.feature_bundle(spark, sf001)
+    assert len(BUNDLE_COLUMNS) == 86
+    bad = full.agg(*[F.count_if(F.col(c).isNull() | F.isnan(c)).alias(c) for c in BUNDLE_COLUMNS]).first().asDict()
+    assert not any(bad.values())
+    # cutting the input at a time never changes a row before the cut
+    ticks = spark.read.parquet(os.path.join(sf001, "market_ticks.parquet"))
+    cut = ticks.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    early = ticks.where(F.unix_micros("timestamp") <= cut)
+    early.write.parquet(str(tmp_path / "market_ticks.parquet"))
+    part = market.feature_bundle(spark, str(tmp_path))
+    causal = [c for c in BUNDLE_COLUMNS if c not in ("trend_dpo",)]
+    a = {(r.symbol, r.timestamp): r for r in part.collect()}
+    b = {(r.symbol, r.timestamp): r for r in full.where(F.unix_micros("timestamp") <= cut).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c in causal:
+            assert brute.close_enough(getattr(a[k], c), getattr(b[k], c), 1e-9), (k, c)

@@ -273,5 +273,6 @@ def feature_bundle(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_C
     d = I.prepared_series(ticks(spark, base), chunk_rows, S.BUNDLE_HALO)
     d = add_bundle(d)
     d = d.where(F.col(S.CHUNK) == F.col(S.PART))
-    cols = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in BUNDLE_COLUMNS]
+    # NaN from the recurrence kernel and NULL from frames both mean "not defined yet"
+    cols = [F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c) for c in BUNDLE_COLUMNS]
     return d.select("symbol", "timestamp", "open", "high", "low", "close", "volume", *cols)
