@@ -33,7 +33,7 @@ def prepared_series(
     halo: int = S.DEFAULT_HALO,
 ) -> DataFrame:
     """Settled OHLCV series with row numbers, cut into chunk partitions."""
-    return S.with_halo(S.number_rows(S.ohlcv_series(ticks)), chunk_rows, halo)
+    return S.shared(S.with_halo(S.number_rows(S.ohlcv_series(ticks)), chunk_rows, halo))
 
 
 def _prev(col: str) -> F.Column:
@@ -105,6 +105,7 @@ def add_obv(df: DataFrame) -> DataFrame:
 
 def add_fibonacci(df: DataFrame) -> DataFrame:
     """Levels over each symbol's whole range (they see the symbol's future)."""
+    df = S.shared(df)
     rng = df.where(F.col(S.CORE)).groupBy(*KEY).agg(F.max("high").alias("fib_0"), F.min("low").alias("fib_1"))
     for name, r in FIB_LEVELS.items():
         rng = rng.withColumn(name, F.col("fib_0") - r * (F.col("fib_0") - F.col("fib_1")))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Keep a frame that several branches of one plan read (memory, spilling to disk).
+
+    The carry tables and counts below read their input twice; without this
+    each branch would recompute everything upstream. Partitioning is kept and
+    lost blocks are recomputed from lineage.
+    """
+    lvl = df.storageLevel
+    if lvl.useMemory or lvl.useDisk:
+        return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 BUCKET = "_bucket"
 
 
@@ -103,7 +117,7 @@ def number_rows(
     d = df
     if b not in d.columns:
         d = d.withColumn(b, F.date_trunc(bucket, F.col(orders[0]))).repartition(*keys, b)
-    d = d.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*orders)))
+    d = shared(d.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*orders))))
     counts = d.groupBy(*keys, b).agg(F.max("_local").alias("_cnt"))
     wk = Window.partitionBy(*keys).orderBy(b)
     counts = counts.select(
@@ -184,6 +198,7 @@ def running_agg(
     """
     agg, unit, combine = _RUNNING[kind]
     keys = _keys(key)
+    df = shared(df)
     v = F.when(F.col(CORE), F.col(value))
     if unit is not None:
         v = v.otherwise(F.lit(unit))
@@ -226,6 +241,7 @@ def fill_forward(
     last non-null values, so the fill reaches across any number of rows.
     """
     keys = _keys(key)
+    df = shared(df)
     pw = part_window(keys)
     v = F.when(F.col(CORE), F.col(value))
     d = df.withColumn("_ff", F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0)))
@@ -274,6 +290,7 @@ def fill_forward_many(
     columns are filled.
     """
     keys = _keys(key)
+    df = shared(df)
     pw = part_window(keys)
     d = df
     for out, (raw, _) in specs.items():
@@ -313,6 +330,7 @@ def running_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol"
     """Running sums (or products) of several columns with one carry join: out -> value column."""
     agg, unit, combine = _RUNNING[kind]
     keys = _keys(key)
+    df = shared(df)
     pw = part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
     d = df
     for out, val in specs.items():
