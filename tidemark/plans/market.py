@@ -276,3 +276,48 @@ def feature_bundle(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_C
     # NaN from the recurrence kernel and NULL from frames both mean "not defined yet"
     cols = [F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c) for c in BUNDLE_COLUMNS]
     return d.select("symbol", "timestamp", "open", "high", "low", "close", "volume", *cols)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+UPSERT_TICKS_SQL = """
+SELECT symbol, "timestamp",
+       arg_min_null(venue, seq) AS venue, arg_max_null(price, seq) AS price,
+       arg_min_null(open_price, seq) AS open_price, arg_min_null(high, seq) AS high,
+       arg_min_null(low, seq) AS low, arg_min_null(bid_price, seq) AS bid_price,
+       arg_min_null(ask_price, seq) AS ask_price, arg_max_null(volume, seq) AS volume
+FROM market_ticks
+GROUP BY symbol, "timestamp"
+"""
+
+DAILY_CANDLES_SQL = """
+WITH settled AS (
+  SELECT symbol, "timestamp", arg_max_null(price, seq) AS price, arg_max_null(volume, seq) AS volume
+  FROM market_ticks GROUP BY symbol, "timestamp"
+)
+SELECT symbol, CAST("timestamp" AS DATE) AS day,
+       arg_min(price, "timestamp") AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, "timestamp") AS close, coalesce(sum(volume), 0) AS volume, count(*) AS ticks
+FROM settled WHERE price IS NOT NULL
+GROUP BY symbol, CAST("timestamp" AS DATE)
+"""
+
+SETTLED_DAILY_BARS_SQL = """
+WITH o AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at, seq) AS r_first,
+         row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, seq DESC) AS r_last,
+         count(*) OVER (PARTITION BY symbol, date) AS polls,
+         min(fetched_at) OVER (PARTITION BY symbol, date) AS first_fetched_at,
+         max(fetched_at) OVER (PARTITION BY symbol, date) AS last_fetched_at
+  FROM daily_bars
+)
+SELECT f.symbol, f.date, f.venue, f.open_price, f.high, f.low, l.close_price, l.volume,
+       f.first_fetched_at, f.last_fetched_at, f.polls
+FROM o f JOIN o l ON f.symbol = l.symbol AND f.date = l.date AND f.r_first = 1 AND l.r_last = 1
+"""
+
+TRADING_HOURS_SQL = """
+SELECT DISTINCT seq, symbol, "timestamp",
+       CAST(timezone('America/New_York', "timestamp") AS TIME) BETWEEN TIME '15:30:00' AND TIME '22:00:00' AS in_hours
+FROM market_ticks
+"""
