@@ -252,6 +252,11 @@ def indicators_by_symbol(
     and ``r3``/``s3`` are always NULL; they keep the table's declared shape.
     """
     d = prepared_series(ticks, chunk_rows, halo)
+    return indicators_from_prepared(d).select("symbol", "timestamp", "open", "high", "low", "close", "volume", *INDICATOR_COLUMNS)
+
+
+def indicators_from_prepared(d: DataFrame) -> DataFrame:
+    """All indicators over a numbered, chunked series (core rows out, ``rn`` and ``n_rows`` kept)."""
     d = add_sma(d)
     d = add_bollinger(d)
     d = add_stochastic(d)
@@ -260,6 +265,5 @@ def indicators_by_symbol(
     d = add_obv(d)
     d = add_fibonacci(d)
     d = add_recurrences(d)
-    d = d.withColumn("supertrend", F.lit(0.0)).withColumn("supertrend_trend", F.lit("up"))
-    return d.select("symbol", "timestamp", "open", "high", "low", "close", "volume", *INDICATOR_COLUMNS)
+    return d.withColumn("supertrend", F.lit(0.0)).withColumn("supertrend_trend", F.lit("up"))
 
