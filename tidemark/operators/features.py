@@ -38,6 +38,24 @@ def filled(df: DataFrame, raw: str, out: str, default: float) -> DataFrame:
     return S.fill_forward(df, raw, out, KEY, default=F.lit(float(default))).drop(raw)
 
 
+def coerce_ohlcv(df: DataFrame, close: str = "close") -> DataFrame:
+    """Make an OHLCV frame usable: an absent open, high or low column takes the
+    raw close, an absent volume is 0, and unparsable values become NULL."""
+    out = df
+    for c in ("open", "high", "low"):
+        if c not in out.columns:
+            out = out.withColumn(c, F.col(close))
+    if "volume" not in out.columns:
+        out = out.withColumn("volume", F.lit(0.0))
+    return out.withColumns({c: F.col(c).cast("string").try_cast("double") for c in (close, "open", "high", "low", "volume")})
+
+
+def add_forward_return(df: DataFrame) -> DataFrame:
+    """``next close / close - 1`` per symbol; 0 on the last row or a zero close."""
+    nxt = F.lead("close", 1).over(S.part_window(KEY))
+    return df.withColumn("forward_return", F.coalesce(F.try_divide(nxt, F.col("close")) - 1, F.lit(0.0)))
+
+
 def add_direction_label(df: DataFrame) -> DataFrame:
     nxt = F.lead("close", 1).over(S.part_window(KEY))
     return df.withColumn("target", F.when(nxt > F.col("close"), 1).otherwise(0).cast("int"))

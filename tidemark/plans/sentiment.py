@@ -176,3 +176,14 @@ def sentiment_run_counts(spark: SparkSession, base: str, as_of=None) -> DataFram
     return j.agg(
         F.count_if(F.col("_done").isNotNull()).alias("completed"), F.count_if(F.col("_done").isNull()).alias("failed")
     ).select(F.lit(as_of).cast("timestamp").alias("run_at"), "completed", "failed")
+
+
+def run_sentiment_by_article(spark: SparkSession, base: str, store: str, as_of=None) -> DataFrame:
+    """Upsert one result per article: the five result columns follow the latest
+    analysis, the symbol stays the one of the first analysis."""
+    r = sentiment_results(spark, base, as_of)
+    one = r.groupBy("news_guid").agg(F.min(F.struct("symbol", "sentiment", "method", "details", "confidence", "analyzed_at")).alias("_r"))
+    one = one.select("news_guid", "_r.*").withColumn("_part", F.to_date("analyzed_at"))
+    cols = ["sentiment", "method", "details", "confidence", "analyzed_at"]
+    path = os.path.join(store, "news_sentiment_by_article")
+    return sinks.upsert_keyed(spark, one, path, ["news_guid"], ["symbol"], cols, ["analyzed_at"], "_part")

@@ -30,3 +30,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed table; column pruning and filters reach the scan."""
     prepare(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+def table_preview(spark: SparkSession, base: str, name: str, order: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a table by ``order`` (a top-n, pushed into the scan's sort)."""
+    return read_table(spark, base, name).orderBy(order).limit(n)
