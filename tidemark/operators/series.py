@@ -292,12 +292,13 @@ def fill_forward_many(
     keys = _keys(key)
     df = shared(df)
     pw = part_window(keys)
-    d = df
+    windows = {}
     for out, (raw, _) in specs.items():
         v = F.when(F.col(CORE), F.col(raw))
-        d = d.withColumn("_ff_" + out, F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0)))
+        windows["_ff_" + out] = F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0))
         if backward:
-            d = d.withColumn("_bf_" + out, F.last(v, ignorenulls=True).over(reversed_part_window(keys)))
+            windows["_bf_" + out] = F.last(v, ignorenulls=True).over(reversed_part_window(keys))
+    d = df.withColumns(windows)
     aggs = []
     for out, (raw, _) in specs.items():
         tagged = F.when(F.col(raw).isNotNull(), F.struct(F.col(RN).alias("r"), F.col(raw).alias("v")))
@@ -316,11 +317,13 @@ def fill_forward_many(
             carries.append(F.last("_f_" + out, ignorenulls=True).over(wc_rev).alias("_n_" + out))
     carry = summ.select(*keys, F.col(CHUNK).alias(PART), *carries)
     d = d.join(carry, [*keys, PART], "left")
+    filled = {}
     for out, (raw, default) in specs.items():
         parts = [F.col("_ff_" + out), F.col("_p_" + out)]
         if backward:
             parts += [F.col("_bf_" + out), F.col("_n_" + out)]
-        d = d.withColumn(out, F.coalesce(*parts, F.lit(float(default))))
+        filled[out] = F.coalesce(*parts, F.lit(float(default)))
+    d = d.withColumns(filled)
     prefixes = ("_ff_", "_p_", "_bf_", "_n_") if backward else ("_ff_", "_p_")
     drop = [p + out for out in specs for p in prefixes] + [raw for raw, _ in specs.values()]
     return d.drop(*drop)
@@ -332,14 +335,12 @@ def running_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol"
     keys = _keys(key)
     df = shared(df)
     pw = part_window(keys).rowsBetween(Window.unboundedPreceding, 0)
-    d = df
-    for out, val in specs.items():
-        d = d.withColumn("_loc_" + out, agg(F.when(F.col(CORE), F.col(val)).otherwise(F.lit(unit))).over(pw))
+    d = df.withColumns({"_loc_" + out: agg(F.when(F.col(CORE), F.col(val)).otherwise(F.lit(unit))).over(pw) for out, val in specs.items()})
     summ = df.where(F.col(CORE)).groupBy(*keys, CHUNK).agg(*[agg(val).alias("_t_" + out) for out, val in specs.items()])
     wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summ.select(*keys, F.col(CHUNK).alias(PART), *[agg("_t_" + out).over(wc).alias("_c_" + out) for out in specs])
     d = d.join(carry, [*keys, PART], "left")
-    for out in specs:
-        loc, car = F.col("_loc_" + out), F.col("_c_" + out)
-        d = d.withColumn(out, F.when(car.isNull(), loc).otherwise(combine(loc, car)))
+    d = d.withColumns(
+        {out: F.when(F.col("_c_" + out).isNull(), F.col("_loc_" + out)).otherwise(combine(F.col("_loc_" + out), F.col("_c_" + out))) for out in specs}
+    )
     return d.drop(*[p + out for out in specs for p in ("_loc_", "_c_")])
