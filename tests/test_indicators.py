@@ -69,3 +69,52 @@ def test_window_indicators(spark, sf001, expected, chunk_rows):
         return [sum(c[i - 20 : i - 7]) / 13 if i >= 20 else None for i in range(len(c))]
 
     _check(got, expected, "alligator_jaw", jaw)
+
+
+def test_frame_indicators(spark, sf001, expected):
+    import numpy as np
+
+    def stoch(g):
+        c, h, lo = list(g.close), list(g.high), list(g.low)
+        out = []
+        for i in range(len(c)):
+            if i < 13:
+                out.append(None)
+                continue
+            hh, ll = max(h[i - 13 : i + 1]), min(lo[i - 13 : i + 1])
+            out.append(None if hh == ll else 100 * (c[i] - ll) / (hh - ll))
+        return out
+
+    def signal(g):
+        s = stoch(g)
+        return [sum(s[i - 2 : i + 1]) / 3 if i >= 2 and all(x is not None for x in s[i - 2 : i + 1]) else None for i in range(len(s))]
+
+    got = _by_key(market.stochastic_by_symbol(spark, sf001))
+    _check(got, expected, "stoch", stoch)
+    _check(got, expected, "stoch_signal", signal)
+    got = _by_key(market.bollinger_by_symbol(spark, sf001))
+    _check(got, expected, "bb_hband", lambda g: [float(np.mean(g.close[i - 19 : i + 1]) + 2 * np.std(g.close[i - 19 : i + 1])) if i >= 19 else None for i in range(len(g))])
+    got = _by_key(market.pivots_by_symbol(spark, sf001))
+
+    def piv(g, k):
+        out = [None]
+        for i in range(1, len(g)):
+            h, lo, c = g.high[i - 1], g.low[i - 1], g.close[i - 1]
+            p = (h + lo + c) / 3
+            out.append({"pivot": p, "r1": 2 * p - lo, "s1": 2 * p - h, "r2": p + (h - lo), "s2": p - (h - lo)}[k])
+        return out
+
+    for k in ("pivot", "r1", "s1", "r2", "s2"):
+        _check(got, expected, k, lambda g, k=k: piv(g, k))
+    _check(got, expected, "r3", lambda g: [None] * len(g))
+    got = _by_key(market.fibonacci_by_symbol(spark, sf001))
+    _check(got, expected, "fib_382", lambda g: [max(g.high) - 0.382 * (max(g.high) - min(g.low))] * len(g))
+    got = _by_key(market.alligator_by_symbol(spark, sf001))
+
+    def c_(g):
+        return list(g.close)
+
+    _check(got, expected, "alligator_teeth", lambda g: [sum(c_(g)[i - 12 : i - 4]) / 8 if i >= 12 else None for i in range(len(g))])
+    _check(got, expected, "alligator_lips", lambda g: [sum(c_(g)[i - 7 : i - 2]) / 5 if i >= 7 else None for i in range(len(g))])
+    got = _by_key(market.stop_levels(spark, sf001))
+    _check(got, expected, "stop", lambda g: [None if a is None else c - 2 * a for c, a in zip(g.close, brute.atr(list(g.high), list(g.low), list(g.close)))])
