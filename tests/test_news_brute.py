@@ -128,3 +128,37 @@ def test_dedup_articles_links_reputation(spark, sf01, brute):
         rep[k] = (v, n + 1)
     got = {(r.cycle, r.feed_url): (round(r.reputation, 9), r.entries) for r in news.source_reputation(spark, sf01).collect()}
     assert got == {k: (round(v, 9), n) for k, (v, n) in rep.items()}
+
+
+def test_bans_priority_latest(spark, sf01, brute):
+    e, kept = brute
+    f = pd.read_parquet(os.path.join(sf01, "feed_fetches.parquet"))
+    c = f.cycle.max()
+    as_of = f[f.cycle == c].attempted_at.max()
+    bans = pd.read_parquet(os.path.join(sf01, "feed_bans.parquet"))
+    old = bans[(as_of - bans.banned_at).dt.total_seconds() < 86_400].groupby("url").banned_at.min()
+    new = f[(f.cycle == c) & (f.outcome != "ok")].groupby("feed_url").attempted_at.min()
+    want = dict(new.items())
+    want.update(old.items())
+    got = {r.url: pd.Timestamp(r.banned_at) for r in news.refreshed_bans(spark, sf01).collect()}
+    assert got == {k: pd.Timestamp(v).tz_localize(None) for k, v in want.items()}
+
+    w = pd.read_parquet(os.path.join(sf01, "watchlist.parquet"))
+    rank_of = dict(zip(w.symbol, w.symbol_rank))
+    kc = kept[(kept.cycle == c) & (kept.relevance >= 2.5)]
+    items = []
+    now = as_of.tz_localize(None).to_pydatetime()
+    for r in kc.itertuples():
+        age = max(0.0, (now - r.published).total_seconds())
+        for s in r.tags:
+            items.append((-(0.7 * r.relevance + 0.3 / (age + 1)), r.attempted_at, r.fetch_seq, r.position, rank_of[s], s))
+    items.sort()
+    want = {(it[2], it[3], it[5]): (i + 1, i // 100) for i, it in enumerate(items)}
+    got = {(r.fetch_seq, r.position, r.symbol): (r.rank, r.batch) for r in news.news_priority(spark, sf01).collect()}
+    assert got == want
+
+    stored = kept[(kept.relevance >= 2.5) & (kept.tags.map(len) > 0)].sort_values(["attempted_at", "fetch_seq", "position"]).drop_duplicates("guid")
+    order = sorted(zip(stored.published, stored.guid), key=lambda x: (-x[0].timestamp(), x[1]))
+    want = {g: i + 1 for i, (_, g) in enumerate(order)}
+    got = {r.guid: r.rank for r in news.latest_news(spark, sf01).collect()}
+    assert got == want
