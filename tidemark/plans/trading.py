@@ -135,3 +135,13 @@ SELECT seq, probability,
             ELSE 100000 * 0.02 * 1.5 END AS size
 FROM prediction_signals
 """
+
+SIGNAL_ROUTING_SQL = """
+SELECT seq, symbol, "timestamp",
+       CASE WHEN signal = 'long' THEN 'open_long' WHEN signal = 'short' THEN 'open_short' ELSE 'none' END AS action,
+       CASE WHEN signal NOT IN ('long', 'short') OR signal IS NULL OR probability IS NULL OR isnan(probability) THEN NULL
+            WHEN probability < 0.6 THEN 100000 * 0.02 * 0.5
+            WHEN probability < 0.8 THEN 100000 * 0.02 * 1.0
+            ELSE 100000 * 0.02 * 1.5 END AS size
+FROM prediction_signals
+"""
