@@ -27,10 +27,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def staging_path(spark: SparkSession, label: str) -> str:
+    """A fresh folder under the checkpoint folder for one staged write."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"staging-{label}-{uuid.uuid4().hex}")
 
 
+def write_through_stage(spark: SparkSession, df: DataFrame, label: str, write) -> None:
+    """Materialise ``df`` in a staging folder made here, ``write`` it on, then remove that folder.
+
+    Staging cuts the lineage between reading a stored table and replacing
+    it; only the staging folder this call created is removed.
+    """
+    stage = staging_path(spark, label)
+    df.write.mode("overwrite").parquet(stage)
+    write(spark.read.parquet(stage))
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(stage)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def upsert_partitions(
     spark: SparkSession,
     merged_fn,
@@ -49,14 +64,11 @@ def upsert_partitions(
     if _exists(spark, path):
         existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
     merged = merged_fn(existing, new_rows)
-    stage = staging_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
+    write_through_stage(
+        spark,
+        merged,
+        "upsert",
+        lambda staged: staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path),
     )
     return spark.read.parquet(path)
 
@@ -73,9 +85,7 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: Sequence
     new = df
     if _exists(spark, path):
         new = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
-    stage = staging_path(spark, "append")
-    new.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("append").parquet(path)
+    write_through_stage(spark, new, "append", lambda staged: staged.write.mode("append").parquet(path))
     return spark.read.parquet(path)
 
 
