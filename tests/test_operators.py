@@ -168,3 +168,23 @@ def test_exact_auc_with_ties(spark):
     )
     got = {r.model_version: (r.auc, r.positives, r.negatives) for r in D.exact_auc(e).collect()}
     assert got["m"] == (0.875, 2, 2) and got["n"] == (None, 1, 0)
+
+
+def test_routing_and_trade_records(spark):
+    # made-up signals for the test, including odd casing, blanks and NaN
+    s = spark.createDataFrame(
+        [
+            (1, "v1", "S", naive(2025, 1, 1), 1, 0.9, 0.9, "long"),
+            (2, "v1", "S", naive(2025, 1, 1), 0, 0.3, 0.7, "short"),
+            (3, "v1", "S", naive(2025, 1, 1), 1, 0.7, 0.7, "Long"),
+            (4, "v1", "S", naive(2025, 1, 1), 1, float("nan"), 0.8, "long"),
+            (5, "v1", "S", naive(2025, 1, 1), 0, 0.2, 0.8, ""),
+            (6, "v1", "S", naive(2025, 1, 1), None, 0.2, 0.99, None),
+        ],
+        "seq long, model_version string, symbol string, timestamp timestamp, prediction int, probability double, confidence double, signal string",
+    )
+    a = D.route(F.col("signal"))
+    got = {r.seq: (r.action, r.size) for r in s.select("seq", a.alias("action"), F.when(a != "none", D.position_size(F.col("probability"))).alias("size")).collect()}
+    assert got == {1: ("open_long", 3000.0), 2: ("open_short", 1000.0), 3: ("none", None), 4: ("open_long", None), 5: ("none", None), 6: ("none", None)}
+    rec = {r.seq: (r.order_side, r.prediction, float(r.quantity)) for r in D.trade_records(s).collect()}
+    assert rec == {1: ("buy", "long", 100.0), 4: ("buy", "long", 100.0), 5: ("sell", "", 100.0)}
