@@ -162,3 +162,18 @@ def test_bans_priority_latest(spark, sf01, brute):
     want = {g: i + 1 for i, (_, g) in enumerate(order)}
     got = {r.guid: r.rank for r in news.latest_news(spark, sf01).collect()}
     assert got == want
+
+
+def test_active_feeds_and_health(spark, sf01):
+    lists = pd.read_parquet(os.path.join(sf01, "feed_lists.parquet"))
+    bans = pd.read_parquet(os.path.join(sf01, "feed_bans.parquet"))
+    as_of = bans.banned_at.max()
+    banned = set(bans[(as_of - bans.banned_at).dt.total_seconds() < 86_400].url)
+    want = set()
+    for r in lists.itertuples():
+        items = [u.strip() for u in r.urls.split(",")]
+        for i, u in enumerate([u for u in items if u]):
+            if u not in banned:
+                want.add((r.list_id, i + 1, r.asset_class, u))
+    got = {(r.list_id, r.position, r.asset_class, r.url) for r in news.active_feeds(spark, sf01).collect()}
+    assert got == want
