@@ -177,3 +177,15 @@ def test_active_feeds_and_health(spark, sf01):
                 want.add((r.list_id, i + 1, r.asset_class, u))
     got = {(r.list_id, r.position, r.asset_class, r.url) for r in news.active_feeds(spark, sf01).collect()}
     assert got == want
+
+
+def test_entries_match_parser(spark, sf01):
+    f = pd.read_parquet(os.path.join(sf01, "feed_fetches.parquet"))
+    want = {}
+    for r in f[f.outcome == "ok"].itertuples():
+        for i, ent in enumerate((parse(r.body) or []) if r.body else []):
+            want[(r.seq, i + 1)] = ent
+    got = {(r.fetch_seq, r.position): (r.title, r.description, r.entry_id, r.link, r.published_raw) for r in news.entries(spark, sf01).collect()}
+    assert got == want
+    first = {(r.fetch_seq, r.position) for r in news.first_entries(spark, sf01).collect()}
+    assert first == {k for k in want if k[1] <= 10}
