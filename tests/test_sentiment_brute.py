@@ -154,3 +154,13 @@ def test_votes(spark, base):
     assert all(got[g][0] == w[0] and math.isclose(got[g][1], w[1], rel_tol=1e-12) for g, w in local.items())
     got = {r.guid: (r.method, r.details) for r in sentiment.sentiment_audit(spark, base).collect()}
     assert got.keys() == audit.keys() and all(got[g][0] == w[0] for g, w in audit.items())
+
+
+def test_tokens(spark, base, articles):
+    stops = set(StopWordsRemover.loadDefaultStopWords("english"))
+    want = {}
+    for g, text in articles.items():
+        for i, t in enumerate(LETTERS.findall(text)):
+            want[(g, i + 1)] = (t.lower(), t.lower() in stops)
+    got = {(r.guid, r.position): (r.token, r.is_stop) for r in sentiment.article_tokens(spark, base).collect()}
+    assert got == want
