@@ -117,3 +117,15 @@ def test_bundle_is_complete_and_causal(spark, sf001, tmp_path):
     for k in a:
         for c in causal:
             assert brute.close_enough(getattr(a[k], c), getattr(b[k], c), 1e-9), (k, c)
+
+
+def test_gap_fill_quotes(spark, sf01):
+    s = brute.settle(pd.read_parquet(os.path.join(sf01, "market_ticks.parquet"))).sort_values("timestamp")
+    want = {}
+    for sym, g in s.groupby("symbol"):
+        for col in ("bid_price", "ask_price"):
+            g[col] = g[col].astype(float).ffill().bfill().fillna(0.0)
+        for r in g.itertuples():
+            want[(sym, pd.Timestamp(r.timestamp).tz_localize(None))] = (r.bid_price, r.ask_price)
+    got = {(r.symbol, pd.Timestamp(r.timestamp)): (r.bid_price, r.ask_price) for r in market.gap_filled_quotes(spark, sf01).collect()}
+    assert got == want
