@@ -49,3 +49,14 @@ def test_sentiment_by_symbol_is_idempotent(spark, sf01):
     b = sentiment.run_sentiment_job(spark, sf01, store).select("news_guid", "symbol", "sentiment", "confidence").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert len({(r.news_guid, r.symbol) for r in a}) == len(a) > 0
+
+
+def test_prediction_laws(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "direction")
+    a = {(r.symbol, r.timestamp): r for r in learning.predict_direction(spark, sf001, path).collect()}
+    b = {(r.symbol, r.timestamp): r for r in learning.predict_direction(spark, sf001, path).collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k, r in a.items():
+        assert 0.5 <= r.confidence <= 1.0
+        assert r.prediction == (1 if r.probability >= 0.5 else 0)
+        assert (r.prediction, r.probability) == (b[k].prediction, b[k].probability)
