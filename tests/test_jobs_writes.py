@@ -60,3 +60,14 @@ def test_prediction_laws(spark, sf001):
         assert 0.5 <= r.confidence <= 1.0
         assert r.prediction == (1 if r.probability >= 0.5 else 0)
         assert (r.prediction, r.probability) == (b[k].prediction, b[k].probability)
+
+
+def test_hold_out_rows_never_fit(spark, sf001):
+    """Training rows precede every predicted row in (timestamp, symbol) order and t rows are predicted."""
+    test, _ = learning.train_direction(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="model-"), "m"))
+    series = learning.direction_frame(spark, sf001)
+    n = series.count()
+    t = n // 6
+    rows = test.select("symbol", "timestamp", "_pos").collect()
+    assert len(rows) == t
+    assert min(r._pos for r in rows) == n - 5 * t + 1 and max(r._pos for r in rows) == n - 4 * t
