@@ -23,17 +23,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+    """The shared checkpoint folder that ``spark.checkpoint.dir`` names, registered with the session.
 
-    ``spark.checkpoint.dir`` is read from the session; only when it is unset
-    (a laptop or a test) is a fresh local folder created and registered.
+    Executors on other machines must be able to read it, so a cluster session
+    without the setting is refused. A local session, whose executors share the
+    driver's disk, gets a fresh temporary folder instead.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
