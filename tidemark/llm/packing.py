@@ -48,11 +48,13 @@ class WordEncoder:
         if ids("a b,c!") != [*ids("a"), *ids("b"), *ids(","), *ids("c"), *ids("!")]:
             raise ValueError("this tokenizer's ids depend on what stands beside a word")
         self.caseless = ids("AB") == ids("ab")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.direct = [t.id for t in self.tokenizer.model.tokenize("words")] == ids("words")
 
     def words(self, text: str) -> list[bytes]:
         data = text.encode()
-        return (data.lower() if self.caseless else data).split()
+        low = data.lower() if self.caseless else data
+        return (data if any(t.lower().encode() in low for t in self.special) else low).split()
 
     def learn(self, texts: list[list[bytes]]) -> None:
         words = set().union(*texts)
@@ -64,7 +66,7 @@ class WordEncoder:
                 continue
             text = word.decode()
             stem = text.rstrip(MARKS)
-            split[word] = (stem, text[len(stem) :]) if stem[-1:].isalnum() else (text, "")
+            split[word] = (stem, text[len(stem) :]) if stem[-1:].isalnum() and not any(t in text for t in self.special) else (text, "")
         new = []
         for part in {part for parts in split.values() for part in parts}:
             if part in self.stems:

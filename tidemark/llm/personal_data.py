@@ -227,9 +227,11 @@ def looser(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
 def learn_field(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> SpanField:
     """Fit a field to up to ``texts`` texts of at most ``SAMPLE_TEXT_CHARS`` characters that hold digits or an at-sign."""
     rows = docs.where(F.col("text").rlike("@|[0-9]{4}|[0-9][.][0-9]") & (F.length("text") <= SAMPLE_TEXT_CHARS))
-    drawn = rows.select("text").orderBy(F.xxhash64("text"), "text").limit(texts).collect()
+    hashed = rows.select(F.xxhash64("text").alias("hash"), "text")
+    drawn = hashed.select("hash").distinct().orderBy("hash").limit(texts)
+    found = hashed.join(F.broadcast(drawn), "hash").groupBy("hash").agg(F.min("text").alias("text")).collect()
     examples = []
-    for turn, r in enumerate(drawn):
+    for turn, r in enumerate(sorted(found, key=lambda r: r["hash"])):
         for start, end in regions(r["text"])[:20]:
             part = r["text"][start:end]
             spans = pattern_spans(part)

@@ -64,14 +64,17 @@ def _gradients(params: Params, parts: Sequence[bytes], label: np.ndarray) -> Par
     miss = ((p - label) / len(label)).astype(np.float32)
     g: Params = {"out": f["best"].T @ miss, "out_bias": miss.sum(keepdims=True)}
     of = np.repeat(np.arange(len(parts)), f["halves"])
-    judged = (miss[:, None] * params["out"])[of] * ((f["judged"] == f["best"][of]) & (f["judged"] > 0))
+    strongest = (f["judged"] == f["best"][of]).astype(np.float32)  # chunks that tie share the slope, and so do places in a chunk
+    strongest /= np.add.reduceat(strongest, f["starts"])[of]
+    judged = (miss[:, None] * params["out"])[of] * strongest * (f["judged"] > 0)
     g["hidden"], g["hidden_bias"] = f["chunk"].T @ judged, judged.sum(0)
     chunk = judged @ params["hidden"].T * (f["chunk"] > 0)
     g["filter_bias"] = chunk.sum(0)
     own = f["top"] >= f["top"][f["beside"]]
     top = chunk * own
     np.add.at(top, f["beside"], chunk * ~own)
-    seen = ((f["seen"] == f["top"][:, None]) * top[:, None]).reshape(-1, top.shape[1])
+    places = f["seen"] == f["top"][:, None]
+    seen = (places * (top / places.sum(1))[:, None]).reshape(-1, top.shape[1])
     later = np.concatenate((np.zeros((1, seen.shape[1]), np.float32), seen[:-1]))
     later[f["starts"] * (HALF // STEP)] = 0
     g["now"], g["next"] = f["x"].T @ seen, f["x"].T @ later

@@ -46,7 +46,8 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_END), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return _named(_named(hashes, lambda h: F.transform(grams(h), placed)), least)
+    entries = _named(hashes, lambda h: F.transform(grams(h), placed))
+    return _named(entries, least) if window > 1 else entries
 
 
 def fingerprint_text(kept: Column) -> Column:
