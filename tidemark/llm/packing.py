@@ -26,7 +26,8 @@ from tidemark.llm.rows import id_and_text, stored
 
 SEQUENCE = 4096
 END_ID = 1
-CACHE = 400_000
+KNOWN_WORDS = 60_000
+KNOWN_STEMS = 150_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SALT = 64
 
@@ -58,8 +59,10 @@ class WordEncoder:
 
     def learn(self, texts: list[list[bytes]]) -> None:
         words = set().union(*texts)
-        if len(self.known) > CACHE or len(self.stems) > CACHE:
-            self.known, self.stems = {}, {}
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        if len(self.stems) > KNOWN_STEMS:
+            self.stems = {}
         split = {}
         for word in words:
             if word in self.known:
