@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.settle import TICK_FIRST, TICK_LAST, merge_first_last
+from tidemark.session import checkpoint_dir
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_HALO = 2048
@@ -43,16 +43,13 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """Keep a frame that several branches of one plan read (memory, spilling to disk).
+    """Write a frame that several branches of one plan read to the shared checkpoint folder, once.
 
-    The carry tables and counts below read their input twice; without this
-    each branch would recompute everything upstream. Partitioning is kept and
-    lost blocks are recomputed from lineage.
+    Without this each branch would compute everything upstream again. Nothing
+    is left in Spark's cache, so a later call reads the tables as they are then.
     """
-    lvl = df.storageLevel
-    if lvl.useMemory or lvl.useDisk:
-        return df
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 BUCKET = "_bucket"

@@ -183,7 +183,7 @@ def run_sentiment_by_article(spark: SparkSession, base: str, store: str, as_of=N
     analysis, the symbol stays the one of the first analysis."""
     r = sentiment_results(spark, base, as_of)
     one = r.groupBy("news_guid").agg(F.min(F.struct("symbol", "sentiment", "method", "details", "confidence", "analyzed_at")).alias("_r"))
-    one = one.select("news_guid", "_r.*").withColumn("_part", F.to_date("analyzed_at"))
+    one = one.select("news_guid", "_r.*").withColumn("_part", F.pmod(F.xxhash64("news_guid"), F.lit(64)).cast("int"))
     cols = ["sentiment", "method", "details", "confidence", "analyzed_at"]
     path = os.path.join(store, "news_sentiment_by_article")
     return sinks.upsert_keyed(spark, one, path, ["news_guid"], ["symbol"], cols, ["analyzed_at"], "_part")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import sinks
+from tidemark.operators.series import shared
 from tidemark.operators import decisions as D
 from tidemark.sources.tables import read_table
 
@@ -82,7 +83,7 @@ def trading_kpis(spark: SparkSession, base: str, capital: float = D.CAPITAL) ->
     s = _signals(spark, base)
     orders = D.confident(s).groupBy("model_version").agg(F.count(F.lit(1)).alias("orders"))
     # the curve feeds three aggregates; keep it rather than recompute the as-of lookups
-    curve = D.equity_curve(_evaluated(spark, base, False)).persist()
+    curve = shared(D.equity_curve(_evaluated(spark, base, False)))
     final = curve.groupBy("model_version", "symbol").agg(F.max_by("equity", "timestamp").alias("_fe"))
     pnl = final.groupBy("model_version").agg((F.lit(capital) * F.sum(F.col("_fe") - 1)).alias("pnl"))
     dd = curve.groupBy("model_version").agg(F.max(1 - F.col("equity") / F.col("peak")).alias("max_drawdown"))

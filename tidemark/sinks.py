@@ -26,6 +26,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files rather than a single file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 def staging_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one staged write."""
     base = checkpoint_dir(spark)
