@@ -34,19 +34,20 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def subsequences(words: Sequence[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def subsequences(words: Sequence[str], wanted: np.ndarray | None = None, span: int = SPAN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word index, subsequence code, weight) of every word's three-letter subsequences.
 
     A mark for the start of the word counts as its first letter. A
     subsequence that occurs several times is listed as often. ``wanted``
-    keeps only codes for which it holds true.
+    keeps only codes for which it holds true. ``span`` limits the letters
+    that a subsequence reaches over.
     """
     size = np.array([len(w) + 1 for w in words], np.int64)
     codes = np.frombuffer("".join("`" + w for w in words).encode("utf-32-le", "replace"), "<u4").astype(np.int64)
     codes = np.where((codes >= 96) & (codes <= 122), codes - 96, 27 + codes % 5)
     of = np.repeat(np.arange(len(words)), size)
     found = []
-    for last in range(2, SPAN):
+    for last in range(2, span):
         inside = np.flatnonzero(of[: max(0, len(of) - last)] == of[last:])
         ends = codes[inside] << 10 | codes[inside + last]
         for middle in range(1, last):
@@ -69,10 +70,15 @@ class ToxicityModel:
     scale: np.ndarray
 
     def similarities(self, words: Sequence[str]) -> np.ndarray:
-        """Kernel values between words and landmarks, 1 if a landmark is part of the word; below ``ALIKE`` they count as none."""
-        word, code, weight = subsequences(words, self.table >= 0)
+        """Kernel values between words and landmarks, 1 if a landmark is part of the word; below ``ALIKE`` they count as none.
+
+        Only words with some subsequence of a landmark in a row are compared.
+        """
         out = np.zeros((len(words), self.landmarks.shape[1]))
+        near = np.unique(subsequences(words, self.table >= 0, 3)[0])
+        word, code, weight = subsequences([words[i] for i in near], self.table >= 0)
         if len(word):
+            word = near[word]
             first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             out[word[first]] = np.add.reduceat(self.landmarks[self.table[code]] * weight[:, None], first)
         return np.where(out >= ALIKE, np.minimum(out, 1), 0)
