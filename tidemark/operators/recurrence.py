@@ -5,10 +5,9 @@ Wilder smoothing run in ``applyInPandas`` over the chunk partitions of
 :mod:`tidemark.operators.series`. A partition holds ``halo`` rows before its
 core rows. The partition that contains a symbol's first row seeds every
 recurrence exactly as defined; any other partition seeds at its first halo
-row, and the error of that seed is multiplied by the decay once per row, so
-after ``halo`` rows it is below 2**-60 of the seed for the decays used here
-(at most 25/27 for the indicator set and 0.9959 for the adaptive KAMA with
-the bundle halo).
+row, and the error of that seed is multiplied by the decay once per row. After
+16,384 rows it is 0 in double precision for decays up to 0.955, and below
+2**-90 of the seed for the slowest decay used (0.9959, adaptive KAMA).
 
 Linear recurrences ``y[k] = d*y[k-1] + b[k]`` are evaluated in blocks of
 128 rows with a cumulative sum, so the Python loop runs once per block.
@@ -94,8 +93,11 @@ def apply_kernel(
     key: Sequence[str],
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     new_fields: Sequence[str],
+    keep_halo: bool = False,
 ) -> DataFrame:
-    """Run ``fn`` on every chunk partition (rows sorted by ``rn``), keep core rows.
+    """Run ``fn`` on every chunk partition (rows sorted by ``rn``); keep core rows.
+
+    ``keep_halo`` keeps the copied rows too, for frames over the new columns.
 
     ``fn`` adds the double columns ``new_fields``; every input column is
     passed through, so no join back is needed.
@@ -106,7 +108,6 @@ def apply_kernel(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(RN, kind="stable").reset_index(drop=True)
         out = fn(pdf)
-        out = out[out[CORE].astype(bool)]
-        return out[names]
+        return out[names] if keep_halo else out.loc[out[CORE].astype(bool), names]
 
     return df.groupBy(*key, PART).applyInPandas(run, schema)

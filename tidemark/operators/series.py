@@ -10,8 +10,8 @@ symbol and cuts each symbol into fixed-size chunks of ``chunk_rows`` rows:
   bucket, so no task ever orders a whole symbol.
 * Each chunk is processed as one partition ``(symbol, _part)`` together with
   the ``halo`` rows that precede it. Row frames of up to ``halo`` rows and
-  recurrences whose weight decays below 2**-60 within ``halo`` rows are
-  therefore complete for every core row of the chunk.
+  smoothings whose weight vanishes within ``halo`` rows are therefore
+  complete for every core row of the chunk.
 * Quantities that run from the first row (running sums, forward fills) are
   carried across chunks through a per-chunk summary table whose size is the
   number of chunks, not the number of rows.
@@ -19,7 +19,7 @@ symbol and cuts each symbol into fixed-size chunks of ``chunk_rows`` rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ from tidemark.operators.settle import TICK_FIRST, TICK_LAST, merge_first_last
 from tidemark.session import checkpoint_dir
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-DEFAULT_HALO = 2048
-BUNDLE_HALO = 16384
+# A Wilder smoothing over 14 rows scales its seed by (13/14)**16384, which is 0 in
+# double precision. Ratios of two smoothings, such as RSI, so stay right after long
+# stretches without a price move, when both sums are tiny.
+DEFAULT_HALO = 16384
 
 RN = "rn"
 N = "n_rows"
@@ -277,30 +279,31 @@ def fill_forward(
 
 
 def fill_forward_many(
-    df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol", backward: bool = False
+    df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol", backward: bool | Collection[str] = False
 ) -> DataFrame:
     """Forward fill several columns in one pass: ``specs`` maps out -> (raw column, default).
 
-    With ``backward`` a value still missing takes the earliest later non-null
-    value. One window expression per column and direction, and a single
+    With ``backward`` (for all columns, or those it names) a value still
+    missing takes the earliest later non-null value. Halo rows are filled like
+    the rows they copy, so frames over filled columns are right at chunk edges. One window expression per column and direction, and a single
     per-chunk carry table joined once, so the plan stays small however many
     columns are filled.
     """
     keys = _keys(key)
     df = shared(df)
     pw = part_window(keys)
-    windows = {}
+    back = set(specs) if backward is True else set(backward or ())
+    windows = {"_from": F.min(RN).over(pw.rowsBetween(Window.unboundedPreceding, 0))}
     for out, (raw, _) in specs.items():
-        v = F.when(F.col(CORE), F.col(raw))
-        windows["_ff_" + out] = F.last(v, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0))
-        if backward:
-            windows["_bf_" + out] = F.last(v, ignorenulls=True).over(reversed_part_window(keys))
+        windows["_ff_" + out] = F.last(raw, ignorenulls=True).over(pw.rowsBetween(Window.unboundedPreceding, 0))
+        if out in back:
+            windows["_bf_" + out] = F.last(raw, ignorenulls=True).over(reversed_part_window(keys))
     d = df.withColumns(windows)
     aggs = []
     for out, (raw, _) in specs.items():
         tagged = F.when(F.col(raw).isNotNull(), F.struct(F.col(RN).alias("r"), F.col(raw).alias("v")))
         aggs.append(F.max(tagged).getField("v").alias("_l_" + out))
-        if backward:
+        if out in back:
             aggs.append(F.min(tagged).getField("v").alias("_f_" + out))
     summ = df.where(F.col(CORE)).groupBy(*keys, CHUNK).agg(*aggs)
     wc = Window.partitionBy(*keys).orderBy(CHUNK)
@@ -310,20 +313,20 @@ def fill_forward_many(
     carries = []
     for out in specs:
         carries.append(F.last("_l_" + out, ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_p_" + out))
-        if backward:
+        if out in back:
             carries.append(F.last("_f_" + out, ignorenulls=True).over(wc_rev).alias("_n_" + out))
     carry = summ.select(*keys, F.col(CHUNK).alias(PART), *carries)
     d = d.join(carry, [*keys, PART], "left")
     filled = {}
     for out, (raw, default) in specs.items():
-        parts = [F.col("_ff_" + out), F.col("_p_" + out)]
-        if backward:
+        # a partition that starts at the series' first row has nothing before it to carry
+        parts = [F.col("_ff_" + out), F.when(F.col("_from") > 1, F.col("_p_" + out))]
+        if out in back:
             parts += [F.col("_bf_" + out), F.col("_n_" + out)]
         filled[out] = F.coalesce(*parts, F.lit(float(default)))
     d = d.withColumns(filled)
-    prefixes = ("_ff_", "_p_", "_bf_", "_n_") if backward else ("_ff_", "_p_")
-    drop = [p + out for out in specs for p in prefixes] + [raw for raw, _ in specs.values()]
-    return d.drop(*drop)
+    drop = [p + out for out in specs for p in ("_ff_", "_p_", "_bf_", "_n_")] + [raw for raw, _ in specs.values()]
+    return d.drop("_from", *drop)
 
 
 def running_many(df: DataFrame, specs: dict, key: str | Sequence[str] = "symbol", kind: str = "sum") -> DataFrame:

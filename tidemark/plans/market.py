@@ -270,7 +270,7 @@ def feature_bundle(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_C
     """The wide, filled technical feature bundle per symbol and row."""
     from tidemark.operators.bundle import BUNDLE_COLUMNS, add_bundle
 
-    d = I.prepared_series(ticks(spark, base), chunk_rows, S.BUNDLE_HALO)
+    d = I.prepared_series(ticks(spark, base), chunk_rows)
     d = add_bundle(d)
     d = d.where(F.col(S.CHUNK) == F.col(S.PART))
     # NaN from the recurrence kernel and NULL from frames both mean "not defined yet"

@@ -157,8 +157,11 @@ def latest_news(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dedup_docs(spark, base):
-    e = N.exact_dedup(N.first_ten(_entries(spark, base)))
-    return e.select(
+    return _as_docs(N.exact_dedup(N.first_ten(_entries(spark, base))))
+
+
+def _as_docs(entries: DataFrame) -> DataFrame:
+    return entries.select(
         "cycle",
         F.concat_ws(":", F.col("fetch_seq").cast("string"), F.col("position").cast("string")).alias("doc"),
         F.struct("attempted_at", "fetch_seq", "position").alias("arrival"),
@@ -169,13 +172,14 @@ def _dedup_docs(spark, base):
     )
 
 
+def _mark_near_copies(docs: DataFrame, threshold: float = TD.THRESHOLD) -> DataFrame:
+    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
+    return TD.greedy_keep(docs, TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold), "doc")
+
+
 def semantic_dedup(spark: SparkSession, base: str, threshold: float = TD.THRESHOLD) -> DataFrame:
     """Per cycle, in arrival order, drop an entry whose TF-IDF cosine with an earlier kept entry exceeds the threshold."""
-    docs = _dedup_docs(spark, base)
-    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"])
-    vec = vec.join(docs.select("doc", "arrival"), "doc")
-    edges = TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold)
-    kept = TD.greedy_keep(docs, edges, "doc")
+    kept = _mark_near_copies(_dedup_docs(spark, base), threshold)
     return kept.select("fetch_seq", "position", "cycle", "feed_url", "raw_text", "kept")
 
 
@@ -222,6 +226,7 @@ def news_cycle(spark: SparkSession, base: str, cycle: int | None = None) -> Data
     active = FD.feed_catalog(read_table(spark, base, "feed_lists")).select(F.col("url").alias("feed_url")).distinct()
     cf = cf.join(active, "feed_url", "left_semi").join(live, "feed_url", "left_anti")
     e = N.exact_dedup(N.first_ten(FD.feed_entries(cf)))
+    e = e.join(_mark_near_copies(_as_docs(e)).where("kept").select("fetch_seq", "position"), ["fetch_seq", "position"], "left_semi")
     e = N.score_entries(e, _watchlist(spark, base)).withColumn("guid", N.guid())
     rep = N.source_reputation(e).select("feed_url", "reputation")
     toks = SN.tokens(e.select("guid", "raw_text"), F.col("raw_text"))

@@ -122,11 +122,9 @@ def text_sentiment_accuracy(spark: SparkSession, base: str, model_path: str | No
     arts, labelled = _sentiment_training(spark, base)
     scored = text_sentiment_model(spark, base, model_path)
     test = labelled.where(TM.held_out(F.col("guid"))).select("guid", F.col("label").alias("truth")).join(scored, "guid")
-    acc = test.agg(F.avg((F.col("label") == F.col("truth")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("rows"))
-    maj = test.groupBy("truth").count().agg((F.max("count") / F.sum("count")).alias("majority_share"))
-    return acc.select(
-        "accuracy", "rows", F.lit(None).cast("double").alias("majority_share")
-    ).unionByName(maj.select(F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("long").alias("rows"), "majority_share"))
+    by_label = test.groupBy("truth").agg(F.count_if(F.col("label") == F.col("truth")).alias("right"), F.count(F.lit(1)).alias("n"))
+    rows = F.sum("n")
+    return by_label.agg((F.sum("right") / rows).alias("accuracy"), rows.alias("rows"), (F.max("n") / rows).alias("majority_share"))
 
 
 def text_embeddings(spark: SparkSession, base: str) -> DataFrame:
