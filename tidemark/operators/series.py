@@ -146,7 +146,7 @@ def with_halo(
     i = F.col(RN) - 1
     c = F.floor(i / F.lit(chunk_rows))
     first = F.greatest(F.floor((i - F.lit(lookahead)) / F.lit(chunk_rows)), F.lit(0))
-    last = F.floor((i + F.lit(halo)) / F.lit(chunk_rows))
+    last = F.floor(F.least(i + F.lit(halo), F.col(N) - 1) / F.lit(chunk_rows))
     return (
         df.withColumn(CHUNK, c.cast("long"))
         .withColumn(PART, F.explode(F.sequence(first.cast("long"), last.cast("long"))))
