@@ -12,15 +12,18 @@ looks its place up in the plan.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.rows import id_and_text, stored
 
@@ -34,6 +37,25 @@ SALT = 64
 _encoders: dict[int, WordEncoder] = {}
 
 
+def _signs() -> dict[int, str]:
+    """Byte-level tokenizers write a byte that can't be printed as one of their further signs, in order."""
+    alphabet = sorted(ByteLevel.alphabet())
+    return dict(zip((b for b in range(256) if chr(b) not in alphabet), (c for c in alphabet if ord(c) > 255), strict=True))
+
+
+SIGNS = _signs()
+
+
+def byte_signs(word: str) -> str:
+    """A word as a byte-level tokenizer's model sees it."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(SIGNS)
+
+
+def packed(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit ids."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of texts, word by word, with the ids of recent words remembered.
 
@@ -50,7 +72,9 @@ class WordEncoder:
             raise ValueError("this tokenizer's ids depend on what stands beside a word")
         self.caseless = ids("AB") == ids("ab")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.direct = [t.id for t in self.tokenizer.model.tokenize("words")] == ids("words")
+        if any(t[:1].isalpha() for t in self.special):
+            raise ValueError("this tokenizer has special tokens that look like words")
+        self.direct = all([t.id for t in self.tokenizer.model.tokenize(byte_signs(w))] == ids(w) for w in ("words", "stra\u00dfe", "\u65e5\u672c"))
 
     def words(self, text: str) -> list[bytes]:
         data = text.encode()
@@ -63,25 +87,27 @@ class WordEncoder:
             self.known = {}
         if len(self.stems) > KNOWN_STEMS:
             self.stems = {}
-        split = {}
+        known, stems, split, new = self.known, self.stems, {}, set()
         for word in words:
-            if word in self.known:
+            if word in known:
                 continue
             text = word.decode()
             stem = text.rstrip(MARKS)
-            split[word] = (stem, text[len(stem) :]) if stem[-1:].isalnum() and not any(t in text for t in self.special) else (text, "")
-        new = []
-        for part in {part for parts in split.values() for part in parts}:
-            if part in self.stems:
-                continue
-            if self.direct and part.isascii() and part.isalpha() and part.islower():  # such a word reaches the model as it is
-                self.stems[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            if not (stem.isalpha() or stem[-1:].isalnum() and not any(t in text for t in self.special)):
+                stem = text
+            marks = text[len(stem) :]
+            split[word] = (stem, marks)
+            new.update(part for part in (stem, marks) if part not in stems)
+        others = []
+        for part in new:
+            if self.direct and part.isalpha() and part == part.lower() and is_normalized("NFC", part):  # the model gets such a word's bytes as they are
+                stems[part] = packed([t.id for t in self.tokenizer.model.tokenize(byte_signs(part))])
             else:
-                new.append(part)
-        for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.stems[part] = np.array(e.ids, "<u4").tobytes()
+                others.append(part)
+        for part, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            stems[part] = packed(e.ids)
         for word, (stem, marks) in split.items():
-            self.known[word] = self.stems[stem] + self.stems[marks]
+            known[word] = stems[stem] + stems[marks]
 
     def ids(self, words: list[bytes]) -> bytes:
         """Little-endian unsigned 32-bit ids."""
