@@ -29,8 +29,8 @@ from tidemark.llm.rows import id_and_text, stored
 
 SEQUENCE = 4096
 END_ID = 1
-KNOWN_WORDS = 60_000
-KNOWN_STEMS = 150_000
+KNOWN_WORDS = 400_000
+KNOWN_STEMS = 400_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SALT = 64
 
