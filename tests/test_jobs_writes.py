@@ -3,11 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import features as FT
 from tidemark.operators import ml as ML
-from tidemark.plans import learning, sentiment
+from tidemark.plans import learning, news, sentiment, trading
 from tidemark.sources.tables import table_preview
 
 
@@ -71,3 +72,23 @@ def test_hold_out_rows_never_fit(spark, sf001):
     rows = test.select("symbol", "timestamp", "_pos").collect()
     assert len(rows) == t
     assert min(r._pos for r in rows) == n - 5 * t + 1 and max(r._pos for r in rows) == n - 4 * t
+
+
+@pytest.mark.parametrize(
+    ("run", "plan", "times"),
+    [
+        (trading.run_order_intents, trading.order_intents, 1),
+        (trading.run_trade_log, trading.trade_log, 2),
+        (news.run_new_articles, news.new_articles, 1),
+        (news.run_article_links, news.article_symbol_links, 1),
+    ],
+)
+def test_stored_tables_after_a_rerun(spark, sf001, run, plan, times):
+    """A rerun adds nothing to keyed tables and appends every record to the trade log again."""
+    store = tempfile.mkdtemp(prefix="writes-")
+    expected = sorted(map(repr, map(tuple, plan(spark, sf001).collect())))
+    first = run(spark, sf001, store)
+    assert first.columns == plan(spark, sf001).columns
+    assert sorted(map(repr, map(tuple, first.collect()))) == expected
+    assert len(expected) > 0
+    assert sorted(map(repr, map(tuple, run(spark, sf001, store).collect()))) == sorted(expected * times)

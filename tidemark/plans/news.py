@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import sinks
 from tidemark.operators import news as N
 from tidemark.operators import sentiment as SN
 from tidemark.operators import textdedup as TD
@@ -125,6 +128,21 @@ def article_symbol_links(spark: SparkSession, base: str) -> DataFrame:
     return N.article_links(_entries(spark, base), _watchlist(spark, base))
 
 
+def run_new_articles(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append the articles whose guid is not stored yet, and return the articles table.
+
+    Without ``store`` the table is a new one under the shared checkpoint folder.
+    """
+    path = os.path.join(store or sinks.staging_path(spark, "news"), "market_news")
+    return sinks.append_new_keys(spark, new_articles(spark, base), path, ["guid"])
+
+
+def run_article_links(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append the article-symbol links not stored yet, and return the links table. ``store`` as in :func:`run_new_articles`."""
+    path = os.path.join(store or sinks.staging_path(spark, "news"), "news_symbols")
+    return sinks.append_new_keys(spark, article_symbol_links(spark, base), path, ["news_guid", "symbol"])
+
+
 def news_priority(spark: SparkSession, base: str, cycle: int | None = None, batch_size: int = 100) -> DataFrame:
     """Rank one cycle's relevant, tagged entries by relevance and freshness; cut into batches."""
     e = _entries(spark, base)

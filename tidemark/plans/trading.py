@@ -113,8 +113,18 @@ def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return D.exact_auc(_actuals(spark, base, False))
 
 
-def run_trade_log(spark: SparkSession, base: str, store: str) -> DataFrame:
-    path = os.path.join(store, "trade_logs")
+def run_order_intents(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append the intents of signals not yet in the intents table, and return that table.
+
+    Without ``store`` the table is a new one under the shared checkpoint folder.
+    """
+    path = os.path.join(store or sinks.staging_path(spark, "trading"), "order_intents")
+    return sinks.append_new_keys(spark, order_intents(spark, base), path, ["seq"])
+
+
+def run_trade_log(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append a record per order intent to the trade log, and return the log. ``store`` as in :func:`run_order_intents`."""
+    path = os.path.join(store or sinks.staging_path(spark, "trading"), "trade_logs")
     append_trade_log(spark, trade_log(spark, base), path)
     return spark.read.parquet(path)
 
