@@ -145,17 +145,19 @@ def test_bans_priority_latest(spark, sf01, brute):
 
     w = pd.read_parquet(os.path.join(sf01, "watchlist.parquet"))
     rank_of = dict(zip(w.symbol, w.symbol_rank))
-    kc = kept[(kept.cycle == c) & (kept.relevance >= 2.5)]
-    items = []
-    now = as_of.tz_localize(None).to_pydatetime()
-    for r in kc.itertuples():
-        age = max(0.0, (now - r.published).total_seconds())
-        for s in r.tags:
-            items.append((-(0.7 * r.relevance + 0.3 / (age + 1)), r.attempted_at, r.fetch_seq, r.position, rank_of[s], s))
-    items.sort()
-    want = {(it[2], it[3], it[5]): (i + 1, i // 100) for i, it in enumerate(items)}
-    got = {(r.fetch_seq, r.position, r.symbol): (r.rank, r.batch) for r in news.news_priority(spark, sf01).collect()}
-    assert got == want
+    want = {}
+    for c, kc in kept[kept.relevance >= 2.5].groupby("cycle"):
+        now = f[f.cycle == c].attempted_at.max().tz_localize(None).to_pydatetime()
+        items = []
+        for r in kc.itertuples():
+            age = max(0.0, (now - r.published).total_seconds())
+            for s in r.tags:
+                items.append((-(0.7 * r.relevance + 0.3 / (age + 1)), r.attempted_at, r.fetch_seq, r.position, rank_of[s], s))
+        items.sort()
+        want |= {(c, it[2], it[3], it[5]): (i + 1, i // 100) for i, it in enumerate(items)}
+    rows = news.news_priority(spark, sf01).collect()
+    assert len({k[0] for k in want}) > 1 and len(rows) == len(want)
+    assert {(r.cycle, r.fetch_seq, r.position, r.symbol): (r.rank, r.batch) for r in rows} == want
 
     stored = kept[(kept.relevance >= 2.5) & (kept.tags.map(len) > 0)].sort_values(["attempted_at", "fetch_seq", "position"]).drop_duplicates("guid")
     order = sorted(zip(stored.published, stored.guid), key=lambda x: (-x[0].timestamp(), x[1]))

@@ -113,12 +113,15 @@ def matching_symbols(text: Column, rows: Sequence, limit: int = MAX_TAGS) -> Col
     return F.slice(F.array_sort(hit, lambda a, b: a["symbol_rank"] - b["symbol_rank"]), 1, limit)
 
 
-def score_entries(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Add ``raw_text``, ``relevance``, ``relevant`` and ``tags`` (first five matching symbols)."""
+def score_entries(entries: DataFrame, watchlist: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add ``raw_text``, ``relevance``, ``relevant`` and ``tags`` (first five matching symbols).
+
+    Keywords are looked up in ``text``, by default the entry's own ``raw_text``.
+    """
     rows = watchlist_rows(watchlist)
     kws = distinct_keywords(rows)
     d = entries.withColumn("raw_text", raw_text())
-    low = F.lower(F.col("raw_text"))
+    low = F.lower(F.col("raw_text") if text is None else text)
     return (
         d.withColumn("relevance", keyword_hits(low, kws))
         .withColumn("relevant", F.col("relevance") >= RELEVANCE_THRESHOLD)
@@ -232,6 +235,31 @@ def live_bans(bans: DataFrame, as_of: Column) -> DataFrame:
     return bans.where(age < F.lit(BAN_SECONDS * 1_000_000))
 
 
+def unbanned_fetches(fetches: DataFrame, bans: DataFrame) -> DataFrame:
+    """The fetches made while their feed was not banned.
+
+    A ban lasts one day from ``banned_at`` and does not reach back to earlier
+    fetches. Besides the stored ``bans``, a failed fetch bans its feed, unless
+    the feed was banned already: such a fetch neither counts nor renews the ban.
+    """
+    day = BAN_SECONDS * 1_000_000
+    at = F.unix_micros("attempted_at")
+
+    def outside(rows: DataFrame, banned: DataFrame) -> DataFrame:
+        hit = rows.select("seq", "feed_url", at.alias("_at")).join(banned, "feed_url")
+        hit = hit.where((F.col("_at") > F.col("_ban")) & (F.col("_at") < F.col("_ban") + day))
+        return rows.join(hit.select("seq").distinct(), "seq", "left_anti")
+
+    live = outside(fetches, bans.select(F.col("url").alias("feed_url"), F.unix_micros("banned_at").alias("_ban")).distinct())
+    failures = live.where(F.col("outcome") != "ok").groupBy("feed_url").agg(F.array_sort(F.collect_set(at)).alias("_f"))
+    starts = F.aggregate(
+        "_f",
+        F.array().cast("array<bigint>"),
+        lambda kept, t: F.when((F.size(kept) == 0) | (t >= F.try_element_at(kept, F.lit(-1)) + day), F.concat(kept, F.array(t))).otherwise(kept),
+    )
+    return outside(live, failures.select("feed_url", F.explode(starts).alias("_ban")))
+
+
 def feed_health(fetches: DataFrame) -> DataFrame:
     """Per feed: attempts, DNS/HTTP failures, timeouts, and the last HTTP outcome."""
     o = F.col("outcome")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark import sinks
 from tidemark.operators import news as N
-from tidemark.operators import sentiment as SN
 from tidemark.operators import textdedup as TD
 from tidemark.operators.ranking import global_rank
+from tidemark.plans.sentiment import language_routing
+from tidemark.session import checkpoint_dir
 from tidemark.sources import feeds as FD
 from tidemark.sources.tables import read_table
 
@@ -144,15 +145,18 @@ def run_article_links(spark: SparkSession, base: str, store: str | None = None)
 
 
 def news_priority(spark: SparkSession, base: str, cycle: int | None = None, batch_size: int = 100) -> DataFrame:
-    """Rank one cycle's relevant, tagged entries by relevance and freshness; cut into batches."""
-    e = _entries(spark, base)
-    if cycle is None:
-        cycle = _scalar(e.agg(F.max("cycle")))
-    ec = e.where(F.col("cycle") == F.lit(cycle))
-    as_of = _scalar(read_table(spark, base, "feed_fetches").where(F.col("cycle") == F.lit(cycle)).agg(F.max("attempted_at")))
-    k = N.exact_dedup(N.first_ten(ec))
+    """Rank each cycle's relevant, tagged entries by relevance and freshness; cut them into batches.
+
+    Every cycle is ranked by itself, as of its latest fetch; ``cycle`` returns that one only.
+    """
+    f = read_table(spark, base, "feed_fetches")
+    if cycle is not None:
+        f = f.where(F.col("cycle") == F.lit(cycle))
+    as_of = f.groupBy("cycle").agg(F.max("attempted_at").alias("as_of"))
+    k = N.exact_dedup(N.first_ten(FD.feed_entries(f)))
     k = N.score_entries(k, _watchlist(spark, base)).where(F.col("relevant"))
     items = k.select(
+        "cycle",
         "fetch_seq",
         "position",
         "attempted_at",
@@ -160,10 +164,10 @@ def news_priority(spark: SparkSession, base: str, cycle: int | None = None, batc
         N.published().alias("published"),
         F.explode("tags").alias("t"),
     ).select("*", F.col("t.symbol").alias("symbol"), F.col("t.symbol_rank").alias("symbol_rank")).drop("t")
-    items = items.withColumn("priority", N.priority(F.col("relevance"), F.col("published"), F.lit(as_of).cast("timestamp")))
-    r = global_rank(items, [F.desc("priority"), "attempted_at", "fetch_seq", "position", "symbol_rank"])
+    items = items.join(as_of, "cycle").withColumn("priority", N.priority(F.col("relevance"), F.col("published"), F.col("as_of")))
+    r = global_rank(items, [F.desc("priority"), "attempted_at", "fetch_seq", "position", "symbol_rank"], within=["cycle"])
     return r.select(
-        "fetch_seq", "position", "symbol", "priority", "rank", ((F.col("rank") - 1) / batch_size).cast("long").alias("batch")
+        "cycle", "fetch_seq", "position", "symbol", "priority", "rank", ((F.col("rank") - 1) / batch_size).cast("long").alias("batch")
     )
 
 
@@ -227,37 +231,36 @@ def approx_dedup_miss_rate(spark: SparkSession, base: str, threshold: float = TD
 
 
 def news_cycle(spark: SparkSession, base: str, cycle: int | None = None) -> DataFrame:
-    """One poll cycle end to end: active feeds, entries, dedup, language, relevance,
-    reputation and tags; returns the cycle's kept entries with their outcome.
-
-    Entries of banned feeds are skipped; exact copies and near copies are
-    dropped; ``stored`` marks the entries that become articles (relevant,
-    tagged, first arrival of their guid).
+    """Every poll cycle end to end: active feeds, entries, dedup, translation, relevance,
+    reputation and tags; returns each cycle's kept entries with their outcome.
+
+    Entries of feeds banned at the time are skipped; exact copies and near copies
+    within a cycle are dropped. Keywords are looked up in the supplied English
+    version of a foreign entry (``translated``), or in its own text if there is
+    none. ``stored`` marks the entries that become articles (relevant, tagged,
+    first arrival of their guid in any cycle). ``cycle`` returns that one only.
     """
-    f = read_table(spark, base, "feed_fetches")
-    if cycle is None:
-        cycle = _scalar(f.agg(F.max("cycle")))
-    cf = f.where(F.col("cycle") == F.lit(cycle))
-    as_of = _scalar(cf.agg(F.max("attempted_at")))
-    bans = read_table(spark, base, "feed_bans")
-    live = N.live_bans(bans, F.lit(as_of).cast("timestamp")).select(F.col("url").alias("feed_url")).distinct()
-    active = FD.feed_catalog(read_table(spark, base, "feed_lists")).select(F.col("url").alias("feed_url")).distinct()
-    cf = cf.join(active, "feed_url", "left_semi").join(live, "feed_url", "left_anti")
-    e = N.exact_dedup(N.first_ten(FD.feed_entries(cf)))
+    checkpoint_dir(spark)
+    active = feed_catalog(spark, base).select(F.col("url").alias("feed_url")).distinct()
+    f = read_table(spark, base, "feed_fetches").join(active, "feed_url", "left_semi")
+    f = N.unbanned_fetches(f, read_table(spark, base, "feed_bans"))
+    e = N.exact_dedup(N.first_ten(FD.feed_entries(f))).checkpoint()
     e = e.join(_mark_near_copies(_as_docs(e)).where("kept").select("fetch_seq", "position"), ["fetch_seq", "position"], "left_semi")
-    e = N.score_entries(e, _watchlist(spark, base)).withColumn("guid", N.guid())
-    rep = N.source_reputation(e).select("feed_url", "reputation")
-    toks = SN.tokens(e.select("guid", "raw_text"), F.col("raw_text"))
-    lang = SN.language_scores(toks)
-    out = e.join(rep, "feed_url", "left").join(lang, "guid", "left").withColumn("lang", F.coalesce("lang", F.lit("en")))
-    first = out.where(F.col("relevant") & (F.size("tags") > 0)).groupBy("guid").agg(
+    routes = language_routing(spark, base).select("guid", "lang", "translated", "text_en")
+    e = e.withColumn("guid", N.guid()).join(routes, "guid", "left")
+    english = F.when(F.col("translated"), F.col("text_en")).otherwise(F.col("raw_text"))
+    e = N.score_entries(e, _watchlist(spark, base), english).checkpoint()
+    rep = N.source_reputation(e).select("cycle", "feed_url", "reputation")
+    first = e.where(F.col("relevant") & (F.size("tags") > 0)).groupBy("guid").agg(
         F.min(F.struct(*[F.col(x) for x in N.ARRIVAL])).alias("_f")
     ).select("guid", F.col("_f.fetch_seq").alias("_fs"), F.col("_f.position").alias("_fp"))
-    out = out.join(first, "guid", "left").withColumn(
+    out = e.join(rep, ["cycle", "feed_url"], "left").join(first, "guid", "left").withColumn(
         "stored", F.coalesce((F.col("_fs") == F.col("fetch_seq")) & (F.col("_fp") == F.col("position")), F.lit(False))
     )
+    if cycle is not None:
+        out = out.where(F.col("cycle") == F.lit(cycle))
     return out.select(
-        "cycle", "fetch_seq", "position", "feed_url", "guid", "lang", "relevance", "relevant", "reputation",
+        "cycle", "fetch_seq", "position", "feed_url", "guid", "lang", "translated", "relevance", "relevant", "reputation",
         F.transform("tags", lambda t: t["symbol"]).alias("symbols"), "stored",
     )
 
