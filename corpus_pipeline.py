@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, line_dedup, packing, quality, simhash
+from tidemark.llm import decontaminate, packing, passage_dedup, quality, simhash
 from tidemark.llm.queries import tokenizer_json
 from tidemark.llm.training import labelled_texts
 from tidemark.session import checkpoint_dir
@@ -25,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take out lines that repeat an earlier one; documents of which nothing is left go."""
-    found = line_dedup.without_repeated_lines(docs).where("dropped_lines = 0 OR trim(text) <> ''")
+    """Take out lines and passages that repeat an earlier one; documents of which nothing is left go."""
+    found = passage_dedup.without_repeats(docs).where("dropped_lines = 0 OR trim(text) <> ''")
     found = found.select(*docs.columns)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 

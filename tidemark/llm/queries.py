@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language, language_model, line_dedup, packing, personal_data, quality, simhash, toxicity
+from tidemark.llm import decontaminate, language, language_model, packing, passage_dedup, personal_data, quality, simhash, toxicity
 from tidemark.llm.rows import bucket_of
 from tidemark.llm.training import labelled_texts
 
@@ -48,8 +48,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with its repeated lines taken out."""
-    found = line_dedup.without_repeated_lines(_table(spark, base, "documents"))
+    """Every document with its repeated lines and passages taken out."""
+    found = passage_dedup.without_repeats(_table(spark, base, "documents"))
     return found.select("doc_id", "text", "dropped_lines")
 
 
