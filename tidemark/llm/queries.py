@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language, language_model, packing, passage_dedup, personal_data, quality, simhash, toxicity
+from tidemark.llm import decontaminate, language, language_model, packing, passage_dedup, personal_data, quality, simhash, token_alignment, toxicity
 from tidemark.llm.rows import bucket_of
 from tidemark.llm.training import labelled_texts
 
@@ -89,3 +89,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.train(labelled_texts(docs, labels.where(~held_out), "toxic"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.CUTOFF).cast("int"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    return token_alignment.align_tokenizers(_table(spark, base, "documents"))
