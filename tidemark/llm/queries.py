@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language, language_model, packing, passage_dedup, personal_data, quality, simhash, token_alignment, toxicity
+from tidemark.llm import decontaminate, language, language_model, packing, passage_dedup, personal_data, quality, simhash, token_alignment, toxicity, vector_dedup
 from tidemark.llm.rows import bucket_of
 from tidemark.llm.training import labelled_texts
 
@@ -94,3 +94,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
     return token_alignment.align_tokenizers(_table(spark, base, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's near-duplicate links and group within its label."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, base, "embeddings"), cosine=0.93)
