@@ -1,10 +1,7 @@
 """News operators: text, dedup, keyword relevance, symbol tags, articles, bans.
 
-Keyword matching is substring matching on lower-cased text ("pineapple"
-hits "apple"), so it cannot be a token join. The watchlist is a small
-configuration table: its keywords are read once, checked against a hard
-size bound, and compiled into array literals that every row evaluates
-JVM-side (no Python UDF, no cross join).
+Keywords match anywhere in the lower-cased text ("pineapple" hits "apple"); see
+:mod:`tidemark.operators.keywords`.
 """
 
 from __future__ import annotations
@@ -14,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_WATCHLIST_ROWS = 10_000
+from tidemark.operators import series as S
+from tidemark.operators.keywords import keyword_matches, text_key
+
 RELEVANCE_THRESHOLD = 2.5
 MAX_TAGS = 5
 TITLE_CHARS = 255
@@ -25,10 +24,6 @@ BAN_SECONDS = 86_400
 ARRIVAL = ("attempted_at", "fetch_seq", "position")
 
 
-class WatchlistTooLarge(ValueError):
-    pass
-
-
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware), unlike ``trim``."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -64,69 +59,18 @@ def published(raw: Column | str = "published_raw", fallback: Column | str = "att
 # --- watchlist keywords -------------------------------------------------------
 
 
-def watchlist_rows(watchlist: DataFrame) -> list:
-    """The watchlist as driver rows, refusing a table beyond the size bound."""
-    rows = watchlist.select("symbol", "symbol_rank", "keywords").limit(MAX_WATCHLIST_ROWS + 1).collect()
-    if len(rows) > MAX_WATCHLIST_ROWS:
-        raise WatchlistTooLarge(f"watchlist has more than {MAX_WATCHLIST_ROWS} rows")
-    return sorted(rows, key=lambda r: (r["symbol_rank"], r["symbol"]))
-
-
-def distinct_keywords(rows: Sequence) -> list[str]:
-    seen: list[str] = []
-    for r in rows:
-        for k in r["keywords"] or []:
-            k = (k or "").lower()
-            if k and k not in seen:
-                seen.append(k)
-    return seen
-
-
-def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
-    """Total non-overlapping occurrences of all keywords in ``text`` (already lower-cased)."""
-    if not keywords:
-        return F.lit(0).cast("double")
-    kws = F.array(*[F.lit(k) for k in keywords])
-    return F.aggregate(
-        kws,
-        F.lit(0).cast("long"),
-        lambda acc, k: acc + F.floor((F.length(text) - F.length(F.replace(text, k, F.lit("")))) / F.length(k)).cast("long"),
-    ).cast("double")
-
-
-def matching_symbols(text: Column, rows: Sequence, limit: int = MAX_TAGS) -> Column:
-    """Array of (symbol, symbol_rank) whose keywords occur in ``text``, by rank, first ``limit``."""
-    if not rows:
-        return F.array().cast("array<struct<symbol:string,symbol_rank:int>>")
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(r["symbol"]).alias("symbol"),
-                F.lit(r["symbol_rank"]).cast("int").alias("symbol_rank"),
-                F.array(*[F.lit(k.lower()) for k in (r["keywords"] or []) if k]).cast("array<string>").alias("keywords"),
-            )
-            for r in rows
-        ]
-    )
-    hit = F.filter(table, lambda s: F.exists(s["keywords"], lambda k: F.instr(text, k) > 0))
-    hit = F.transform(hit, lambda s: F.struct(s["symbol"].alias("symbol"), s["symbol_rank"].alias("symbol_rank")))
-    return F.slice(F.array_sort(hit, lambda a, b: a["symbol_rank"] - b["symbol_rank"]), 1, limit)
-
-
 def score_entries(entries: DataFrame, watchlist: DataFrame, text: Column | None = None) -> DataFrame:
     """Add ``raw_text``, ``relevance``, ``relevant`` and ``tags`` (first five matching symbols).
 
     Keywords are looked up in ``text``, by default the entry's own ``raw_text``.
     """
-    rows = watchlist_rows(watchlist)
-    kws = distinct_keywords(rows)
-    d = entries.withColumn("raw_text", raw_text())
-    low = F.lower(F.col("raw_text") if text is None else text)
-    return (
-        d.withColumn("relevance", keyword_hits(low, kws))
-        .withColumn("relevant", F.col("relevance") >= RELEVANCE_THRESHOLD)
-        .withColumn("tags", matching_symbols(low, rows))
-    )
+    d = S.shared(entries.withColumn("raw_text", raw_text()).withColumn("_text", F.lower(F.col("raw_text") if text is None else text)))
+    found = keyword_matches(d.select(F.col("_text").alias("text")), watchlist, MAX_TAGS)
+    found = found.withColumnsRenamed({c: f"_{c}" for c in found.columns})
+    d = d.withColumn("_text_key", text_key(F.col("_text"))).join(found, "_text_key", "left")
+    none = F.array().cast(found.schema["_symbols"].dataType)
+    scored = d.withColumn("relevance", F.coalesce("_hits", F.lit(0)).cast("double")).withColumn("tags", F.coalesce("_symbols", none))
+    return scored.withColumn("relevant", F.col("relevance") >= RELEVANCE_THRESHOLD).drop("_text", "_text_key", "_hits", "_symbols")
 
 
 # --- dedup, articles, links ---------------------------------------------------
