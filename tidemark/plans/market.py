@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import decisions as D
 from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
 from tidemark.operators import series as S
@@ -147,6 +148,11 @@ def direction_labels(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT
     return _feature_report(spark, base, FT.add_direction_label, ["close", "target"], chunk_rows)
 
 
+def forward_returns(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Return from each row's close to the symbol's next close; 0 on the last row."""
+    return _feature_report(spark, base, FT.add_forward_return, ["forward_return"], chunk_rows)
+
+
 def rolling_volatility(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Sample deviation of the last 14 simple returns per symbol."""
     return _feature_report(spark, base, FT.add_rolling_volatility, ["volatility"], chunk_rows)
@@ -194,6 +200,13 @@ def stop_levels(spark: SparkSession, base: str, multiplier: float = 2.0, chunk_r
     return d.select("symbol", "timestamp", "close", "atr", (F.col("close") - multiplier * F.col("atr")).alias("stop"))
 
 
+def priced_stops(spark: SparkSession, base: str, multiplier: float = 2.0, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Numbered price rows with the stop that a long position opened there gets; none while the ATR is unknown or 0."""
+    d = I.add_recurrences(_series(spark, base, chunk_rows), ["atr"])
+    stop = F.when(F.col("atr") != 0, D.stop_loss(F.col("close"), F.col("atr"), multiplier))
+    return d.select("symbol", "timestamp", S.RN, "close", stop.alias("stop"))
+
+
 def gap_filled_quotes(spark: SparkSession, base: str, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Bid and ask per settled tick: forward fill, then backward fill, then 0."""
     s = S.settled_bucketed(ticks(spark, base)).select(

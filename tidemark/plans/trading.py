@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import sinks
-from tidemark.operators.series import shared
 from tidemark.operators import decisions as D
+from tidemark.operators import positions
+from tidemark.operators import series as S
+from tidemark.operators.series import shared
+from tidemark.plans import market
 from tidemark.sources.tables import read_table
 
 
@@ -44,6 +47,11 @@ def position_sizes(spark: SparkSession, base: str, capital: float = D.CAPITAL, r
     return _signals(spark, base).select("seq", "probability", D.position_size(F.col("probability"), capital, risk).alias("size"))
 
 
+def position_ledger(spark: SparkSession, base: str, capital: float = D.CAPITAL, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The positions that stored signals would have opened, with size, stop, exit and profit."""
+    return positions.position_ledger(_signals(spark, base), market.priced_stops(spark, base), capital, chunk_rows)
+
+
 def trade_log(spark: SparkSession, base: str) -> DataFrame:
     """Eight-field trade records, one per order intent."""
     return D.trade_records(_signals(spark, base))
