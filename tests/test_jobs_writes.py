@@ -36,10 +36,12 @@ def test_sentiment_by_article_is_idempotent(spark, sf01):
 def test_training_run_appends_and_reports(spark, sf001):
     store = tempfile.mkdtemp(prefix="writes-")
     model = os.path.join(store, "model")
-    rep = learning.run_train_direction(spark, sf001, store, model).collect()
-    assert {r["class"] for r in rep} == {"0", "1", "macro", "weighted"}
-    n = spark.read.parquet(os.path.join(store, "trading_predictions")).count()
-    learning.run_train_direction(spark, sf001, store, model)
+    train = lambda: learning.train_direction_model(spark, sf001, store, path=model, trees=2, folds=2)
+    n = train().count()
+    rep = spark.read.parquet(os.path.join(store, "model_metrics")).collect()
+    assert {r["class"] for r in rep} == {"0", "1", "macro", "weighted"} and all(0 <= r["auc"] <= 1 for r in rep)
+    assert n == spark.read.parquet(os.path.join(store, "trading_predictions")).count() > 0
+    train()
     assert spark.read.parquet(os.path.join(store, "trading_predictions")).count() == 2 * n
     assert os.path.isdir(model)
 
@@ -65,7 +67,7 @@ def test_prediction_laws(spark, sf001):
 
 def test_hold_out_rows_never_fit(spark, sf001):
     """Training rows precede every predicted row in (timestamp, symbol) order and t rows are predicted."""
-    test, _ = learning.train_direction(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="model-"), "m"))
+    test, _ = learning.train_direction(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="model-"), "m"), trees=1, folds=2)
     series = learning.direction_frame(spark, sf001)
     n = series.count()
     t = n // 6

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tidemark import sinks
 from tidemark.operators import news as N
 from tidemark.operators import textdedup as TD
 from tidemark.operators.ranking import global_rank
-from tidemark.plans.sentiment import language_routing
-from tidemark.session import checkpoint_dir
+from tidemark.operators.series import shared
+from tidemark.plans.sentiment import routed
 from tidemark.sources import feeds as FD
 from tidemark.sources.tables import read_table
 
@@ -194,8 +195,8 @@ def _as_docs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _mark_near_copies(docs: DataFrame, threshold: float = TD.THRESHOLD) -> DataFrame:
-    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
+def _mark_near_copies(docs: DataFrame, threshold: float = TD.THRESHOLD, within: Sequence[str] = ()) -> DataFrame:
+    vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"], within).join(docs.select("doc", "arrival"), "doc")
     return TD.greedy_keep(docs, TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold), "doc")
 
 
@@ -230,31 +231,49 @@ def approx_dedup_miss_rate(spark: SparkSession, base: str, threshold: float = TD
     )
 
 
-def news_cycle(spark: SparkSession, base: str, cycle: int | None = None) -> DataFrame:
+def cycle_entries(fetches: DataFrame, watchlist: DataFrame, translations: DataFrame, alone: bool = False) -> DataFrame:
+    """What each poll cycle keeps of its fetches, with language, relevance, tags and the feed's reputation.
+
+    Exact copies and near copies within a cycle are dropped. Keywords are
+    looked up in the supplied English version of a foreign entry
+    (``translated``), or in its own text if there is none. With ``alone``, a
+    cycle's result depends on its own fetches only: words are weighed for the
+    near-copy search within the cycle instead of over all cycles.
+    """
+    e = shared(N.exact_dedup(N.first_ten(FD.feed_entries(fetches))))
+    near = _mark_near_copies(_as_docs(e), within=["cycle"] if alone else [])
+    e = e.join(near.where("kept").select("fetch_seq", "position"), ["fetch_seq", "position"], "left_semi")
+    e = shared(e.withColumn("guid", N.guid()))
+    first = e.groupBy("cycle", "guid").agg(F.min(F.struct(*N.ARRIVAL, "title", "description")).alias("_a"))
+    in_cycle = F.concat_ws(":", "cycle", "guid")
+    articles = first.select(in_cycle.alias("guid"), F.col("guid").alias("story"), "_a.title", "_a.description")
+    routes = routed(articles, translations, F.col("story")).select(F.col("guid").alias("_in_cycle"), "lang", "translated", "text_en")
+    e = e.withColumn("_in_cycle", in_cycle).join(routes, "_in_cycle").drop("_in_cycle")
+    english = F.when(F.col("translated"), F.col("text_en")).otherwise(F.col("raw_text"))
+    e = shared(N.score_entries(e, watchlist, english).drop("text_en"))
+    return e.join(N.source_reputation(e).select("cycle", "feed_url", "reputation"), ["cycle", "feed_url"], "left")
+
+
+def listed_fetches(fetches: DataFrame, feed_lists: DataFrame) -> DataFrame:
+    """The fetches of feeds that the configured lists name."""
+    return fetches.join(FD.feed_catalog(feed_lists).select(F.col("url").alias("feed_url")).distinct(), "feed_url", "left_semi")
+
+
+def news_cycle(spark: SparkSession, base: str, cycle: int | None = None, alone: bool = False) -> DataFrame:
     """Every poll cycle end to end: active feeds, entries, dedup, translation, relevance,
     reputation and tags; returns each cycle's kept entries with their outcome.
 
-    Entries of feeds banned at the time are skipped; exact copies and near copies
-    within a cycle are dropped. Keywords are looked up in the supplied English
-    version of a foreign entry (``translated``), or in its own text if there is
-    none. ``stored`` marks the entries that become articles (relevant, tagged,
-    first arrival of their guid in any cycle). ``cycle`` returns that one only.
+    Entries of feeds banned at the time are skipped; see :func:`cycle_entries`
+    for the rest. ``stored`` marks the entries that become articles (relevant,
+    tagged, first arrival of their guid in any cycle). ``cycle`` returns that one only.
     """
-    checkpoint_dir(spark)
-    active = feed_catalog(spark, base).select(F.col("url").alias("feed_url")).distinct()
-    f = read_table(spark, base, "feed_fetches").join(active, "feed_url", "left_semi")
-    f = N.unbanned_fetches(f, read_table(spark, base, "feed_bans"))
-    e = N.exact_dedup(N.first_ten(FD.feed_entries(f))).checkpoint()
-    e = e.join(_mark_near_copies(_as_docs(e)).where("kept").select("fetch_seq", "position"), ["fetch_seq", "position"], "left_semi")
-    routes = language_routing(spark, base).select("guid", "lang", "translated", "text_en")
-    e = e.withColumn("guid", N.guid()).join(routes, "guid", "left")
-    english = F.when(F.col("translated"), F.col("text_en")).otherwise(F.col("raw_text"))
-    e = N.score_entries(e, _watchlist(spark, base), english).checkpoint()
-    rep = N.source_reputation(e).select("cycle", "feed_url", "reputation")
+    fetches = listed_fetches(read_table(spark, base, "feed_fetches"), read_table(spark, base, "feed_lists"))
+    fetches = N.unbanned_fetches(fetches, read_table(spark, base, "feed_bans"))
+    e = cycle_entries(fetches, _watchlist(spark, base), read_table(spark, base, "translations"), alone)
     first = e.where(F.col("relevant") & (F.size("tags") > 0)).groupBy("guid").agg(
         F.min(F.struct(*[F.col(x) for x in N.ARRIVAL])).alias("_f")
     ).select("guid", F.col("_f.fetch_seq").alias("_fs"), F.col("_f.position").alias("_fp"))
-    out = e.join(rep, ["cycle", "feed_url"], "left").join(first, "guid", "left").withColumn(
+    out = e.join(first, "guid", "left").withColumn(
         "stored", F.coalesce((F.col("_fs") == F.col("fetch_seq")) & (F.col("_fp") == F.col("position")), F.lit(False))
     )
     if cycle is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -74,14 +74,21 @@ def sentiment_audit(spark: SparkSession, base: str) -> DataFrame:
 def language_routing(spark: SparkSession, base: str) -> DataFrame:
     """Detected language; English passes, others take the latest supplied translation or are flagged."""
     a = N.first_arrival_articles(feed_entries(read_table(spark, base, "feed_fetches")))
+    return routed(a, read_table(spark, base, "translations"))
+
+
+def routed(articles: DataFrame, translations: DataFrame, translated_guid: Column | None = None) -> DataFrame:
+    """:func:`language_routing` of given articles, one per ``guid``.
+
+    Translations are found by ``translated_guid`` where it is another column than ``guid``.
+    """
+    a = articles.withColumn("_named", F.col("guid") if translated_guid is None else translated_guid)
     a = a.withColumn("_raw", F.concat(F.col("title"), F.lit(" "), F.col("description")))
-    toks = SN.tokens(a, F.col("_raw"))
-    lang = SN.language_scores(toks)
-    tr = read_table(spark, base, "translations")
-    latest = tr.groupBy(F.col("news_guid").alias("guid")).agg(
+    lang = SN.language_scores(SN.tokens(a, F.col("_raw")))
+    latest = translations.groupBy(F.col("news_guid").alias("_named")).agg(
         F.max_by(F.concat(F.col("title"), F.lit(" "), F.col("content")), F.struct("translated_at", "translation_id")).alias("_tr")
     )
-    d = a.join(lang, "guid", "left").withColumn("lang", F.coalesce("lang", F.lit("en"))).join(latest, "guid", "left")
+    d = a.join(lang, "guid", "left").withColumn("lang", F.coalesce("lang", F.lit("en"))).join(latest, "_named", "left")
     en = F.col("lang") == "en"
     return d.select(
         "guid",

@@ -52,6 +52,44 @@ def write_through_stage(spark: SparkSession, df: DataFrame, label: str, write) -
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+_made: set[str] = set()
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """(number, finished) of every version under ``path``. Spark marks a folder when its write has finished."""
+    jvm, p = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    marked = lambda name: bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")))
+    return sorted((int(n[8:]), marked(n)) for n in names if n.startswith("version-"))
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest finished version of a table that :func:`write_version` writes, or None."""
+    finished = [n for n, done in _versions(spark, path) if done]
+    return spark.read.parquet(f"{path}/version-{finished[-1]}") if finished else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write a small table anew beside its older versions. ``df`` may read them.
+
+    A stop at any point leaves the version before it or the new one in force,
+    never a part. Of the older versions, the one before stays for readers that
+    have begun; those that this session wrote earlier are removed.
+    """
+    known = _versions(spark, path)
+    number = known[-1][0] + 1 if known else 0
+    df.write.parquet(f"{path}/version-{number}")
+    _made.add(f"{path}/version-{number}")
+    for old, _ in known[:-1]:
+        if f"{path}/version-{old}" in _made:
+            p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-{old}")
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            _made.discard(f"{path}/version-{old}")
+
+
 def upsert_partitions(
     spark: SparkSession,
     merged_fn,
