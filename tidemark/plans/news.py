@@ -207,10 +207,10 @@ def semantic_dedup(spark: SparkSession, base: str, threshold: float = TD.THRESHO
 
 
 def approx_semantic_dedup(spark: SparkSession, base: str, threshold: float = TD.THRESHOLD) -> DataFrame:
-    """As :func:`semantic_dedup` with candidate pairs from random-projection hashing."""
+    """As :func:`semantic_dedup` with candidate pairs from hashed embeddings."""
     docs = _dedup_docs(spark, base)
     vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
-    edges = TD.lsh_edges(docs, vec, "doc", "raw_text", "arrival", ["cycle"], threshold)
+    edges = TD.banded_edges(vec, "doc", "arrival", ["cycle"], threshold)
     kept = TD.greedy_keep(docs, edges, "doc")
     return kept.select("fetch_seq", "position", "cycle", "feed_url", "raw_text", "kept")
 
@@ -220,7 +220,7 @@ def approx_dedup_miss_rate(spark: SparkSession, base: str, threshold: float = TD
     docs = _dedup_docs(spark, base)
     vec = TD.tfidf(docs, "doc", "raw_text", ["cycle"]).join(docs.select("doc", "arrival"), "doc")
     ex = TD.exact_edges(vec, "doc", "arrival", ["cycle"], threshold).select("a", "b")
-    ap = TD.lsh_edges(docs, vec, "doc", "raw_text", "arrival", ["cycle"], threshold).select("a", "b")
+    ap = TD.banded_edges(vec, "doc", "arrival", ["cycle"], threshold).select("a", "b")
     missed = ex.join(ap, ["a", "b"], "left_anti").count()
     total = ex.count()
     a = approx_semantic_dedup(spark, base, threshold).select("fetch_seq", "position", F.col("kept").alias("ak"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tidemark import sinks
 from tidemark.operators import news as N
 from tidemark.operators import sentiment as SN
+from tidemark.operators import textdedup as TD
 from tidemark.operators import textml as TM
+from tidemark.operators.series import shared
 from tidemark.session import checkpoint_dir
 from tidemark.sources.feeds import feed_entries
 from tidemark.sources.tables import read_table
@@ -135,11 +137,12 @@ def text_sentiment_accuracy(spark: SparkSession, base: str, model_path: str | No
 
 
 def text_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    """One L2-normalised TF-IDF vector per article text, as array<float>."""
+    """One vector of 256 numbers per article, close for texts with the same telling words; all zeros for a text without letters."""
     a = N.first_arrival_articles(feed_entries(read_table(spark, base, "feed_fetches")))
-    a = a.select("guid", N.raw_text().alias("text"))
-    model = TM.embedding_pipeline().fit(a)
-    return TM.embed(model, a).select("guid", vector_to_array("embedding", "float32").alias("embedding"))
+    a = shared(a.select("guid", N.raw_text().alias("text")))
+    nothing = F.array_repeat(F.lit(0.0).cast("float"), TM.DIMENSIONS)
+    found = TM.embeddings(TD.tfidf(a, "guid", "text", []), "guid")
+    return a.select("guid").join(found, "guid", "left").select("guid", F.coalesce("embedding", nothing).alias("embedding"))
 
 
 def sentiment_results(spark: SparkSession, base: str, as_of=None) -> DataFrame:
