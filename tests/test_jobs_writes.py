@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as FT
 from tidemark.operators import ml as ML
-from tidemark.plans import learning, news, sentiment, trading
+from tidemark.plans import ingest, learning, market, news, sentiment, trading
 from tidemark.sources.tables import table_preview
 
 
@@ -94,3 +94,28 @@ def test_stored_tables_after_a_rerun(spark, sf001, run, plan, times):
     assert sorted(map(repr, map(tuple, first.collect()))) == expected
     assert len(expected) > 0
     assert sorted(map(repr, map(tuple, run(spark, sf001, store).collect()))) == sorted(expected * times)
+
+
+@pytest.mark.parametrize(
+    ("run", "plan", "other"),
+    [
+        (market.run_settled_ticks, market.settled_ticks, "market_ticks"),
+        (ingest.run_crypto_ingest, ingest.crypto_ticks, "order_book"),
+        (ingest.run_equity_ingest, ingest.equity_ticks, "daily_bars"),
+    ],
+)
+def test_upserts_change_nothing_when_run_again(spark, sf001, run, plan, other):
+    store = tempfile.mkdtemp(prefix="writes-")
+    want = sorted(map(repr, map(tuple, plan(spark, sf001).collect())))
+    table = lambda: sorted(map(repr, spark.read.parquet(os.path.join(store, other)).collect()))
+    assert sorted(map(repr, map(tuple, run(spark, sf001, store).collect()))) == want
+    before = table()
+    assert before and sorted(map(repr, map(tuple, run(spark, sf001, store).collect()))) == want and table() == before
+
+
+def test_bodies_that_are_no_feed_are_counted(spark, sf01):
+    store = tempfile.mkdtemp(prefix="writes-")
+    news.run_entries(spark, sf01, store)
+    bodies = spark.read.parquet(os.path.join(sf01, "feed_fetches.parquet")).where("outcome = 'ok'").select("body").collect()
+    want = sum("<rss" not in r.body and "<feed" not in r.body for r in bodies)
+    assert spark.read.parquet(os.path.join(store, "feed_report")).first()[0] == want > 0

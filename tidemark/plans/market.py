@@ -6,9 +6,12 @@ the landed Parquet tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import sinks
 from tidemark.operators import decisions as D
 from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
@@ -28,6 +31,15 @@ def settled_ticks(spark: SparkSession, base: str) -> DataFrame:
     return settle_ticks(ticks(spark, base)).select(*TICK_COLUMNS)
 
 
+def run_settled_ticks(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Upsert the landed ticks into the tick table, replacing only the days they touch, and return that table.
+
+    Without ``store`` the table is a new one under the shared checkpoint folder.
+    """
+    path = os.path.join(store or sinks.staging_path(spark, "market"), "market_ticks")
+    return sinks.upsert_tick_table(spark, ticks(spark, base), path).select(*TICK_COLUMNS)
+
+
 def settled_daily_bars(spark: SparkSession, base: str) -> DataFrame:
     """One row per (symbol, date): close/volume from the last poll, the rest from the first."""
     return settle_daily_bars(read_table(spark, base, "daily_bars"))

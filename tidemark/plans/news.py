@@ -53,6 +53,16 @@ def entries(spark: SparkSession, base: str) -> DataFrame:
     return _entries(spark, base).select(*FD.ENTRY_COLUMNS)
 
 
+def run_entries(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """:func:`entries`, with the number of ok fetches that are no feed written to the table ``feed_report`` in ``store``.
+
+    Without ``store`` the table is a new one under the shared checkpoint folder.
+    """
+    report = FD.non_feed_count(read_table(spark, base, "feed_fetches"))
+    sinks.append(report, os.path.join(store or sinks.staging_path(spark, "news"), "feed_report"))
+    return entries(spark, base)
+
+
 def first_entries(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The first ``k`` entries of each fetched feed document."""
     return N.first_ten(_entries(spark, base), k).select("fetch_seq", "position", "feed_url", "title")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tidemark import sinks
