@@ -113,9 +113,14 @@ def test_upserts_change_nothing_when_run_again(spark, sf001, run, plan, other):
     assert before and sorted(map(repr, map(tuple, run(spark, sf001, store).collect()))) == want and table() == before
 
 
-def test_bodies_that_are_no_feed_are_counted(spark, sf01):
-    store = tempfile.mkdtemp(prefix="writes-")
-    news.run_entries(spark, sf01, store)
-    bodies = spark.read.parquet(os.path.join(sf01, "feed_fetches.parquet")).where("outcome = 'ok'").select("body").collect()
-    want = sum("<rss" not in r.body and "<feed" not in r.body for r in bodies)
-    assert spark.read.parquet(os.path.join(store, "feed_report")).first()[0] == want > 0
+def test_bodies_that_are_no_feed_are_counted(spark, sf001):
+    root = tempfile.mkdtemp(prefix="writes-")
+    fetches = spark.read.parquet(os.path.join(sf001, "feed_fetches.parquet"))
+    # deliberately corrupted for the test: every third body is a web page
+    page = F.when((F.col("outcome") == "ok") & (F.col("seq") % 3 == 0), "<html><body>Sign in</body></html>").otherwise(F.col("body"))
+    fetches.withColumn("body", page).write.parquet(os.path.join(root, "feed_fetches.parquet"))
+    found = {r["fetch_seq"] for r in news.run_entries(spark, root, root).select("fetch_seq").distinct().collect()}
+    ok = {r["seq"] for r in fetches.where("outcome = 'ok'").collect()}
+    pages = {s for s in ok if s % 3 == 0}
+    assert pages and not found & pages
+    assert spark.read.parquet(os.path.join(root, "feed_report")).first()[0] >= len(pages)
