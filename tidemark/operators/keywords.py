@@ -51,6 +51,8 @@ def keyword_matches(texts: DataFrame, watchlist: DataFrame, most_symbols: int) -
     once = texts.select("text").where("text <> ''").distinct().select(text_key(F.col("text")).alias("text_key"), "text")
     if not lengths:
         return once.select("text_key", F.lit(0).cast("long").alias("hits"), F.array().cast("array<struct<symbol:string,symbol_rank:int>>").alias("symbols")).limit(0)
+    # short texts cut into many rows: spread them by number, as their size would put them into one task
+    once = once.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_key")
     cut = once.select("text_key", F.inline(substrings(F.col("text"), lengths)))
     found = cut.join(words, "keyword").groupBy("text_key", "keyword").agg(F.array_sort(F.collect_list("place")).alias("places"), F.first("listed").alias("listed"))
     start = F.struct(F.lit(0).cast("long").alias("hits"), F.lit(0).alias("free"))
