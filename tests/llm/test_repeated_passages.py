@@ -1,6 +1,7 @@
 import random
 
 from tidemark.llm.passage_dedup import without_repeats
+from tidemark.llm.rows import marked
 
 
 def test_passages_go_wherever_their_lines_break(spark):
@@ -32,3 +33,21 @@ def test_odd_rows(odd_docs, no_docs):
     found = without_repeats(odd_docs)
     assert found.columns == [*odd_docs.columns, "dropped_lines"] and found.count() == odd_docs.count()
     assert without_repeats(no_docs).count() == 0
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    text = " ".join(f"w{i}" for i in range(70))
+    names = ["key", "_key", "near", "_near", "row", "spans", "cut", "_cut", "map", "bits", "dropped"]
+    rows = [(i, f"{text}{end}", *[f"{n}{i}" for n in names]) for i, end in enumerate(("", " more words", "\nnext line"))]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(f'`{n}` string' for n in names)}")
+    found = {r["doc_id"]: r for r in without_repeats(docs).collect()}
+    assert [found[i]["text"] for i in range(3)] == [text, "more words", "next line"]
+    assert all(found[i][n] == f"{n}{i}" for i in range(3) for n in names)
+
+
+def test_marks_all_rows_whose_key_is_there_and_few_others(spark):
+    keys = spark.range(3000).selectExpr("xxhash64(id * 7) AS k").checkpoint()
+    rows = spark.range(21000).selectExpr("id % 7 = 0 AS there", "xxhash64(id) AS k")
+    counts = {(r["there"], r["near"]): r["count"] for r in marked(rows, "k", keys).groupBy("there", "near").count().collect()}
+    assert counts[True, True] == 3000 and (True, False) not in counts and counts[False, True] < 1800
+    assert not marked(rows, "k", keys.limit(0)).where("near").count()

@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from tidemark.llm.line_dedup import without_repeated_lines
-from tidemark.llm.rows import row_key, stored
+from tidemark.llm.line_dedup import split_by_repeats, with_new_text
+from tidemark.llm.rows import marked, stored
 from tidemark.session import checkpoint_dir
 
 PASSAGE = 50
 GRAM = 25
 ANCHORS = PASSAGE - GRAM + 1
-CHARS_AT_ONCE = 1 << 20
-BUCKETS = 1 << 17
+CHARS_AT_ONCE = 1 << 18
 BASE = np.uint64(0x2545F4914F6CDD1D)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -123,39 +122,35 @@ def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             begin = begin[text[begin] == text[begin + PASSAGE - 1]]
             number = begin - np.searchsorted(text, text[begin])
             passage = run_hashes(words, PASSAGE)[begin].view(np.int64)
-            yield _batch({"key": keys[first + text[begin]], "passage": passage, "at": number, "start": start[begin], "end": end[begin + PASSAGE - 1]})
-
-
-def _may_be_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` with ``_near``: false only if the row's ``_key`` is not in ``keys``.
-
-    Looks keys up in a broadcast table of at most ``BUCKETS`` rows, so that most
-    texts needn't be shuffled for a join that concerns few of them.
-    """
-    bucket = lambda key: F.pmod(F.col(key), F.lit(BUCKETS)).cast("int").alias("_bucket")
-    near = F.broadcast(keys.select(bucket("_key")).distinct().withColumn("_near", F.lit(True)))
-    return docs.withColumn("_bucket", bucket("_key")).join(near, "_bucket", "left").drop("_bucket").withColumn("_near", F.col("_near").isNotNull())
+            row = first + text[begin]
+            spans = {"passage": passage, "at": number, "start": start[begin], "end": end[begin + PASSAGE - 1]}
+            yield _batch({"key": keys[row], "doc_id": batch["doc_id"].take(pa.array(row)), **spans})
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(``_key``, ``_spans``): for each row of ``docs`` that repeats passages, its ``_key`` and their characters.
+    """(``key``, ``spans``): for each row of ``docs`` (``key``, ``doc_id``, ``text``) that repeats passages, its ``key`` and their characters.
 
     The first place of a passage stays: the one in the smallest ``doc_id``, and
     there the topmost. Copies that overlap the first one stay as well. Rows with
-    the same ``_key`` are one document and lose the same passages.
+    the same ``key`` are one document and lose the same passages.
+
+    What occurs more than once is stored before it is joined, so that Spark can
+    split a frequent anchor or passage over tasks.
     """
-    texts = docs.where("text IS NOT NULL").select("text", "_key")
-    found = stored(texts.select("text", F.col("_key").alias("key")).mapInArrow(_anchor_rows, "key long, anchor long"))
-    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = stored(found.join(often, "anchor").groupBy(F.col("key").alias("_key")).agg(F.collect_set("anchor").alias("anchors")))
-    near = _may_be_in(texts, shared).where("_near").join(shared, "_key").select("text", F.col("_key").alias("key"), "anchors")
-    runs = near.mapInArrow(_passage_rows, "key long, passage long, at long, start long, end long").distinct()
-    ids = docs.select(F.col("_key").alias("key"), F.col("doc_id").isNull().alias("none"), "doc_id").distinct()
-    runs = stored(runs.join(ids, "key").select("passage", "start", "end", F.struct("none", "doc_id", "key", "at").alias("place")))
-    first = runs.groupBy("passage").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last").drop("last")
+    texts = docs.where("text IS NOT NULL")
+    found = stored(texts.select("text", "key").mapInArrow(_anchor_rows, "key long, anchor long"))
+    often = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    shared = marked(found, "anchor", often).where("near").join(often, "anchor")
+    shared = stored(shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    near = marked(texts, "key", shared).where("near").join(shared, "key").select("text", "key", "doc_id", "anchors")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    runs = near.mapInArrow(_passage_rows, f"key long, doc_id {kind}, passage long, at long, start long, end long")
+    runs = stored(runs.select("passage", "start", "end", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", "at").alias("place")))
+    first = runs.groupBy("passage").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    first = stored(first.where("first <> last").drop("last"))
     apart = (F.col("place.key") != F.col("first.key")) | (F.col("place.at") >= F.col("first.at") + PASSAGE)
-    again = runs.join(first, "passage").where(apart)
-    return again.groupBy(F.col("place.key").alias("_key")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    again = marked(runs, "passage", first).where("near").join(first, "passage").where(apart)
+    return again.groupBy("place.key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def without_spans(text: str, spans: list) -> tuple[str, int]:
@@ -191,18 +186,17 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines (up to a few edits) and then without repeated passages.
 
-    ``dropped_lines`` counts the lines taken out in whole or in part. What the
-    first step leaves is written to the shared checkpoint folder, as the second
-    reads it more than once.
+    ``dropped_lines`` counts the lines taken out in whole or in part. All rows
+    and other columns stay, and so do NULL and empty texts. Texts that lose lines
+    in the first step are written to the shared checkpoint folder, as the second
+    reads them more than once.
     """
     path = f"{checkpoint_dir(docs.sparkSession)}/lines-{uuid.uuid4().hex}"
-    lines = without_repeated_lines(docs)
-    lines.withColumn("_key", row_key(lines)).write.parquet(path)
-    left = docs.sparkSession.read.parquet(path)
-    spans = stored(repeated_passages(left))
-    marked = _may_be_in(left, spans)
-    cut = marked.where("_near").join(spans, "_key", "left").withColumn("_cut", _cut("text", "_spans"))
-    count = (F.col("dropped_lines") + F.col("_cut.lines")).alias("dropped_lines")
-    changed = {"text": F.col("_cut.text").alias("text"), "dropped_lines": count}
-    cut = cut.select(*[changed.get(c, F.col(f"`{c}`")) for c in lines.columns])
-    return marked.where("NOT _near").select(*[F.col(f"`{c}`") for c in lines.columns]).unionByName(cut)
+    same, changed = split_by_repeats(docs)
+    changed.write.parquet(path)
+    left = same.unionByName(docs.sparkSession.read.parquet(path))
+    spans = stored(repeated_passages(left.select("key", "row.doc_id", "text")))
+    left = marked(left, "key", spans)
+    cut = left.where("near").join(spans, "key", "left").withColumn("cut", _cut("text", "spans"))
+    cut = cut.select("row", F.col("cut.text").alias("text"), (F.col("dropped") + F.col("cut.lines")).alias("dropped"))
+    return with_new_text(left.where("NOT near").select("row", "text", "dropped").unionByName(cut))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_dir
 
+BITS = 1 << 15
+MOST_MAPS = 4096
+
 
 def id_and_text(docs: DataFrame, *extra: str) -> DataFrame:
     """``doc_id``, ``text`` (NULL becomes empty) and ``extra``; other columns are left behind."""
@@ -24,6 +27,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def marked(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``near``: false only if the hash in ``column`` isn't among those in that column of ``keys``.
+
+    Joins that concern few rows then needn't shuffle the others. The hashes are
+    looked up in a broadcast bit table of two bytes a key, 16 MiB at most. With
+    over eight million keys it lets more rows pass, which the join then sorts out.
+    ``keys`` should be stored, as it is read twice.
+    """
+    maps = max(1, min(MOST_MAPS, -(-keys.count() * 16 // BITS)))
+    place = F.pmod(F.col(column), F.lit(maps * BITS))
+    bit = (place % BITS).cast("int")
+    table = keys.groupBy(F.floor(place / BITS).alias("map")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    found = rows.withColumn("map", F.floor(place / BITS)).join(F.broadcast(stored(table)), "map", "left")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return found.withColumn("near", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))).drop("map", "bits")
+
+
 def bucket_of(column: str, n: int) -> Column:
     """crc32 of a column's text form, modulo ``n``: a stable split that needs no stored state."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % n
