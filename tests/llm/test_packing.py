@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import pack, packing_plan, token_pieces
+from tidemark.llm.packing import WordEncoder, pack, packed, packing_plan, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,14 @@ def test_ids_match_the_tokenizer_and_sequences_have_no_gaps(odd_docs, tokenizer_
 
 def test_no_documents(no_docs, tokenizer_json):
     assert pack(token_pieces(no_docs, tokenizer_json)).count() == 0
+
+
+def test_ids_of_every_letter_before_a_mark(tokenizer_json):
+    encoder = WordEncoder(tokenizer_json)
+    texts = [chr(c) + mark for c in range(0x110000) if chr(c).isalnum() for mark in (",", ").")]
+    for at in range(0, len(texts), 20_000):
+        part = texts[at : at + 20_000]
+        words = [encoder.words(t) for t in part]
+        encoder.learn(words)
+        plain = encoder.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        assert [t for t, w, e in zip(part, words, plain, strict=True) if encoder.ids(w) != packed(e.ids)] == []

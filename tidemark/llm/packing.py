@@ -70,12 +70,18 @@ class WordEncoder:
         ids = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
         if ids("a b,c!") != [*ids("a"), *ids("b"), *ids(","), *ids("c"), *ids("!")]:
             raise ValueError("this tokenizer's ids depend on what stands beside a word")
+        self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.caseless = ids("AB") == ids("ab")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         if any(t[:1].isalpha() for t in self.special):
             raise ValueError("this tokenizer has special tokens that look like words")
         self.direct = all([t.id for t in self.tokenizer.model.tokenize(byte_signs(w))] == ids(w) for w in ("words", "stra\u00dfe", "\u65e5\u672c"))
 
+    def ends_plain(self, stem: str) -> bool:
+        """Whether the last character is still a letter or digit after normalising; some become a letter and a combining mark, which joins marks after it."""
+        last = stem[-1:]
+        return last.isascii() or self.normal(last)[-1:].isalnum()
+
     def words(self, text: str) -> list[bytes]:
         data = text.encode()
         low = data.lower() if self.caseless else data
@@ -93,7 +99,7 @@ class WordEncoder:
                 continue
             text = word.decode()
             stem = text.rstrip(MARKS)
-            if not (stem.isalpha() or stem[-1:].isalnum() and not any(t in text for t in self.special)):
+            if not (stem.isalpha() or stem[-1:].isalnum() and not any(t in text for t in self.special)) or not self.ends_plain(stem):
                 stem = text
             marks = text[len(stem) :]
             split[word] = (stem, marks)
