@@ -35,13 +35,16 @@ def marked(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     over eight million keys it lets more rows pass, which the join then sorts out.
     ``keys`` should be stored, as it is read twice.
     """
+    # Flipping 56 reverses the bytes of each 64-bit number, which are read with the highest first.
     maps = max(1, min(MOST_MAPS, -(-keys.count() * 16 // BITS)))
     place = F.pmod(F.col(column), F.lit(maps * BITS))
     bit = (place % BITS).cast("int")
-    table = keys.groupBy(F.floor(place / BITS).alias("map")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    table = keys.groupBy(F.floor(place / BITS).alias("map")).agg(F.bitmap_construct_agg(bit.bitwiseXOR(F.lit(56))).alias("bytes"))
+    number = lambda i: F.conv(F.hex(F.substring("bytes", i * 8 + 1, F.lit(8))), 16, -10).cast("long")
+    table = table.select("map", F.transform(F.sequence(F.lit(0), F.lit(BITS // 64 - 1)), number).alias("bits"))
     found = rows.withColumn("map", F.floor(place / BITS)).join(F.broadcast(stored(table)), "map", "left")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return found.withColumn("near", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))).drop("map", "bits")
+    there = F.getbit(F.get("bits", F.floor(bit / 64).cast("int")), bit % 64) == 1
+    return found.withColumn("near", F.coalesce(there, F.lit(False))).drop("map", "bits")
 
 
 def bucket_of(column: str, n: int) -> Column:
