@@ -5,7 +5,7 @@ from tidemark.llm.rows import marked
 
 
 def test_passages_go_wherever_their_lines_break(spark):
-    """A repeated passage goes if it is wrapped anew or starts inside a line; short lines that recur stay."""
+    """A repeated passage goes if it is wrapped anew or starts inside a line, and so do short lines that recur."""
     rng = random.Random(8)
     # made-up words for the test
     words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
@@ -23,10 +23,11 @@ def test_passages_go_wherever_their_lines_break(spark):
     ]
     found = {r["doc_id"]: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(found) == 7
-    assert all(found[i]["text"] == dict(rows)[i] and found[i]["dropped_lines"] == 0 for i in (1, 4, 5, 7))
-    assert found[2]["text"] == f"Read more\n{heads[1]}" and found[2]["dropped_lines"] == 9
-    assert found[3]["text"] == f"Read more\n{heads[2]} {heads[3]}" and found[3]["dropped_lines"] == 1
-    assert found[6]["text"] == wrap(["so"] * 50, 10)
+    assert all(found[i]["text"] == dict(rows)[i] and found[i]["dropped_lines"] == 0 for i in (1, 4, 7))
+    assert found[2]["text"] == heads[1] and found[2]["dropped_lines"] == 10
+    assert found[3]["text"] == f"{heads[2]} {heads[3]}" and found[3]["dropped_lines"] == 2
+    assert found[5]["text"] == heads[3] and found[5]["dropped_lines"] == 7
+    assert found[6]["text"] == wrap(["so"] * 10, 10) and found[6]["dropped_lines"] == 11
 
 
 def test_odd_rows(odd_docs, no_docs):
