@@ -4,6 +4,7 @@ import time
 import pytest
 
 from tidemark.session import local_session
+from tidemark.streaming import jobs
 
 # collected timestamps come back as naive local times; make local time UTC
 os.environ["TZ"] = "UTC"
@@ -29,3 +30,9 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    """Streams take the small files of the tests one by one, so that they go through several micro-batches."""
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
