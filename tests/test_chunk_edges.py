@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tidemark.operators import series as S
 from tidemark.operators.bundle import BUNDLE_COLUMNS
 from tidemark.plans import learning, market
 
@@ -48,6 +49,14 @@ def test_bundle_at_chunk_edges(spark, landed):
     same(market.feature_bundle(spark, landed), market.feature_bundle(spark, landed, chunk_rows=2700), BUNDLE_COLUMNS)
 
 
+def test_bundle_stores_no_wide_rows(spark, landed, monkeypatch):
+    stored, keep = [], S.shared
+    monkeypatch.setattr(S, "shared", lambda df: stored.append(keep(df)) or stored[-1])
+    market.feature_bundle(spark, landed, chunk_rows=2700)
+    chunks = 3
+    assert stored and all(len(df.columns) <= 16 or df.count() <= chunks for df in stored)
+
+
 def test_targets_come_from_training_rows(spark):
     times = [START + dt.timedelta(minutes=i) for i in range(10)]
     rows = [(s, t, n) for s in "AB" for t, n in zip(times, [*times[1:], None], strict=True)]
