@@ -86,3 +86,9 @@ def test_batched_fill_matches_single(spark, frame, chunk):
     a = {(r.symbol, r.rn): r.f for r in S.core_rows(one).collect()}
     b = {(r.symbol, r.rn): (r.f, r.g) for r in S.core_rows(many).collect()}
     assert all(b[k] == (v, v) for k, v in a.items()) and len(a) == len(b)
+
+
+def test_a_long_series_is_cut_into_parts_of_bounded_size(spark):
+    rows = spark.range(400_000).select(F.lit("A").alias("symbol"), (F.col("id") + 1).alias(S.RN), F.lit(400_000).alias(S.N))
+    sizes = [r["count"] for r in S.with_halo(rows).groupBy("symbol", S.PART).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 150_000
