@@ -31,6 +31,23 @@ def test_context_helps_on_held_out_text(spark):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows) + 80 * 60 * 0.03
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    """A made-up language in which every word names the next one, while all words keep like company."""
+    after = [(i * 37 + 11) % 400 for i in range(400)]
+    lines = []
+    for i in range(1500):
+        word, line = (i * 13) % 400, []
+        for _ in range(60):
+            line.append(f"w{word}")
+            word = after[word]
+        lines.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    model, corpus = language_model.train(docs, F.col("doc_id") % 5 != 0)
+    rows = language_model.score(model, corpus, "training").where("NOT training").collect()
+    gain = sum(r["score"] - r["base_score"] for r in rows) / sum(r["n_tokens"] for r in rows)
+    assert gain > 1.0
+
+
 def test_no_documents(no_docs):
     model, corpus = language_model.train(no_docs, F.lit(True))
     assert language_model.score(model, corpus).count() == 0
